@@ -88,7 +88,8 @@ def _latest_values(city_windows: DataFrame) -> DataFrame:
     )
 
 
-_HOTTEST_FIRST = [F.desc_nulls_last("avg_temp_c"), F.asc_nulls_last("city")]
+def _hottest_first() -> list:
+    return [F.desc_nulls_last("avg_temp_c"), F.asc_nulls_last("city")]
 
 
 def latest_per_city(city_windows: DataFrame, city: str = ALL_CITIES) -> DataFrame:
@@ -97,7 +98,7 @@ def latest_per_city(city_windows: DataFrame, city: str = ALL_CITIES) -> DataFram
     A city whose means are all NULL keeps a row with NULL. The filter, if any,
     applies to the finished table.
     """
-    return filter_city(_latest_values(city_windows).orderBy(*_HOTTEST_FIRST), city)
+    return filter_city(_latest_values(city_windows).orderBy(*_hottest_first()), city)
 
 
 def hottest_cities(
@@ -107,5 +108,5 @@ def hottest_cities(
 
     A selected city outside the top ``k`` gives no rows.
     """
-    top = _latest_values(city_windows).orderBy(*_HOTTEST_FIRST).limit(k)
-    return filter_city(top.orderBy(*_HOTTEST_FIRST), city)
+    top = _latest_values(city_windows).orderBy(*_hottest_first()).limit(k)
+    return filter_city(top.orderBy(*_hottest_first()), city)
