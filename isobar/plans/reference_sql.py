@@ -279,3 +279,57 @@ SELECT request_id, requested_at,
          THEN json_extract(j, '$.weather[0].description')::VARCHAR END AS weather_description
 FROM a
 """
+
+# The busiest city: the one decoded from the most messages, ties to the smallest name.
+_BUSIEST = """
+busiest AS (SELECT city FROM obs WHERE city IS NOT NULL GROUP BY city ORDER BY count(*) DESC, city LIMIT 1)"""
+
+RECENT_CITY_WINDOWS_OF_BUSIEST_CITY_SQL = f"""
+WITH {_STORED}, {_BUSIEST}
+SELECT * FROM (SELECT * FROM stored_cities ORDER BY window_start DESC, city ASC NULLS LAST LIMIT 300)
+WHERE city = (SELECT city FROM busiest) ORDER BY window_start, city
+"""
+
+CITY_WINDOWS_OF_BUSIEST_CITY_SQL = f"""
+WITH {_STORED}, {_BUSIEST}
+SELECT * FROM stored_cities WHERE city = (SELECT city FROM busiest)
+"""
+
+LATEST_OF_BUSIEST_CITY_SQL = f"""
+WITH {_STORED}, {_LATEST}, {_BUSIEST}
+SELECT * FROM latest WHERE city = (SELECT city FROM busiest)
+"""
+
+HOTTEST_CITIES_THEN_BUSIEST_CITY_SQL = f"""
+WITH {_STORED}, {_LATEST}, {_BUSIEST}
+SELECT * FROM (SELECT * FROM latest ORDER BY avg_temp_c DESC NULLS LAST, city ASC NULLS LAST LIMIT 10)
+WHERE city = (SELECT city FROM busiest)
+"""
+
+CITY_TREND_OF_BUSIEST_CITY_SQL = f"""
+WITH {_STORED}, {_BUSIEST},
+base AS (SELECT * FROM (SELECT * FROM stored_cities ORDER BY window_start DESC, city ASC NULLS LAST LIMIT 300)
+         WHERE city = (SELECT city FROM busiest)),
+{_TREND_FROM}
+"""
+
+TOPIC_ENVELOPES_SQL = """
+SELECT topic_partition, topic_offset, timezone('UTC', msg_time) AS msg_time, payload FROM weather_messages
+"""
+
+LANDED_OBSERVATIONS_SQL = f"""
+WITH {_DECODED}
+SELECT city, country, temperature_c, humidity, wind_speed, weather_description FROM obs
+"""
+
+ARCHIVED_OBSERVATIONS_SQL = f"""
+WITH stamped AS ({STAMPED_OBSERVATIONS_SQL})
+SELECT city, country, temperature_c, humidity, wind_speed, weather_description, event_time, year, month, day
+FROM stamped
+"""
+
+COMPACTED_ARCHIVE_SQL = f"""
+WITH rec AS ({ARCHIVE_RECORDS_SQL})
+SELECT city, country, temperature_c, humidity, wind_speed, weather_description, event_time, year, month, day
+FROM rec
+"""
