@@ -8,8 +8,13 @@ one JSON object, and then each leaf of the wrong type is NULL on its own.
 The rule is built from one ``from_json`` pass with strict parser options and a
 corrupt-record column. Spark fills that column both for malformed text and for
 a leaf of the wrong type, so only those few flagged rows are parsed a second
-time, by the strict variant parser, to tell the two apart. A trimmed text must
-also start with ``{`` and end with ``}``, which rejects junk after the object.
+time, against a schema without fields, where only malformed text can be
+flagged. A trimmed text must also start with ``{`` and end with ``}``, which
+rejects junk after the object (the parser stops at the end of the first one).
+
+Filters over decoded leaves are best applied to stored observations (the lake)
+rather than straight after decoding: Spark pushes a filter below the decoding
+projection and evaluates the parse there a second time.
 """
 
 from __future__ import annotations
@@ -62,6 +67,27 @@ def strict_json_value(text: Column) -> Column:
     return F.when(whole, F.try_parse_json(text))
 
 
+# A schema without fields: from_json then flags only text that is not one JSON object.
+_VALIDITY_SCHEMA = T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())])
+
+
+def _object_shaped(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
+def _parses_as_object(text: Column) -> Column:
+    return F.from_json(text, _VALIDITY_SCHEMA, STRICT_JSON_OPTIONS)[CORRUPT_FIELD].isNull()
+
+
+def is_json_object(text: Column, utf8_ok: Column | None = None) -> Column:
+    """True when ``text`` is exactly one JSON object (one parse, no leaves built)."""
+    valid = text.isNotNull() & _object_shaped(text) & _parses_as_object(text)
+    if utf8_ok is not None:
+        valid = valid & utf8_ok
+    return F.coalesce(valid, F.lit(False))
+
+
 def is_json_text(text: Column) -> Column:
     """True when the text is one valid JSON value of any kind."""
     return F.coalesce(strict_json_value(text).isNotNull(), F.lit(False))
@@ -89,16 +115,15 @@ def decode_object(
         }
     )
     t = F.col(text_name)
-    trimmed = F.btrim(t, F.lit(JSON_WHITESPACE))
     parsed = F.col(parsed_name)
-    object_shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    clean = parsed[CORRUPT_FIELD].isNull() | F.try_parse_json(t).isNotNull()
-    valid = t.isNotNull() & object_shaped & clean
+    clean = parsed[CORRUPT_FIELD].isNull() | _parses_as_object(t)
+    valid = t.isNotNull() & _object_shaped(t) & clean
     if utf8_ok is not None:
         valid = valid & utf8_ok
-    return staged.withColumn(
-        alias, F.when(F.coalesce(valid, F.lit(False)), parsed.dropFields(CORRUPT_FIELD))
-    ).drop(parsed_name, text_name)
+    # The corrupt-record field stays in the struct; callers read only the schema's fields.
+    return staged.withColumn(alias, F.when(F.coalesce(valid, F.lit(False)), parsed)).drop(
+        parsed_name, text_name
+    )
 
 
 def with_corrupt_field(schema: T.StructType) -> T.StructType:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.functions.json import binary_text, decode_object, valid_utf8
+from isobar.functions.json import binary_text, decode_object, is_json_object, valid_utf8
 from isobar.functions.time import day_parts, iso_utc_text
 from isobar.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA, READING_SCHEMA
 
@@ -85,12 +85,13 @@ def timed_readings(
 
 
 def undecodable_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """The messages whose payload is not one JSON object, columns unchanged."""
-    return (
-        _decoded(messages, payload, PAYLOAD_SCHEMA)
-        .where(F.col(_DOC).isNull())
-        .drop(_DOC)
-    )
+    """The messages whose payload is not one JSON object, columns unchanged.
+
+    Exactly the messages that decode to all NULL fields, tested with one parse
+    that builds no fields.
+    """
+    raw = F.col(payload)
+    return messages.where(~is_json_object(binary_text(raw), valid_utf8(raw)))
 
 
 def stamp_observations(observations: DataFrame, clock: Column | None = None) -> DataFrame:

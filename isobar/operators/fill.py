@@ -96,7 +96,16 @@ def backward_fill(
     return _fill(df, key, order, value, segment, forward=False)
 
 
-def trend_grid(rows: DataFrame, segment: str = DEFAULT_SEGMENT) -> DataFrame:
+# Axis length up to which the grid is expanded against a broadcast copy of the
+# axis (8 bytes a time: 2 million minutes, almost four years, is 16 MB).
+MAX_BROADCAST_AXIS = 2_000_000
+
+
+def trend_grid(
+    rows: DataFrame,
+    segment: str = DEFAULT_SEGMENT,
+    max_broadcast_axis: int = MAX_BROADCAST_AXIS,
+) -> DataFrame:
     """Align city series on one time axis and fill every cell.
 
     ``rows`` is ``window_start, city, avg_temp_c``. Rows with a NULL city or mean
@@ -104,10 +113,47 @@ def trend_grid(rows: DataFrame, segment: str = DEFAULT_SEGMENT) -> DataFrame:
     invented) and the grid is axis x remaining cities. A cell takes its own
     value (the larger one if a cell repeats), else the city's nearest earlier,
     else its nearest later value.
+
+    The grid is the output itself, so its size is fixed; what matters is not
+    shuffling it. Each present cell owns the axis positions from its own time
+    up to the city's next value (the first cell also owns the leading gap), and
+    those positions are expanded where the cell lives, against the axis held
+    as one sorted array. That array is broadcast only after its length is
+    measured; beyond ``max_broadcast_axis`` the grid is built by a join and
+    filled with the segmented window fills instead.
     """
     present = rows.where(F.col("city").isNotNull() & F.col("avg_temp_c").isNotNull())
     cells = present.groupBy("window_start", "city").agg(F.max("avg_temp_c").alias("avg_temp_c"))
     axis = cells.select("window_start").distinct()
+    axis_length = axis.count()
+    if axis_length <= max_broadcast_axis:
+        return _expand_ranges(cells, axis, axis_length)
+    return _fill_joined_grid(cells, axis, segment)
+
+
+def _expand_ranges(cells: DataFrame, axis: DataFrame, axis_length: int) -> DataFrame:
+    # Positions on the axis; one window over the measured, bounded axis.
+    positions = axis.withColumn("__pos", F.row_number().over(Window.orderBy("window_start")) - 1)
+    axis_array = axis.agg(F.array_sort(F.collect_list("window_start")).alias("__axis"))
+    placed = cells.join(F.broadcast(positions), "window_start")
+    by_time = Window.partitionBy("city").orderBy("__pos")
+    owned = placed.withColumns(
+        {
+            "__from": F.when(F.row_number().over(by_time) == 1, F.lit(0)).otherwise(F.col("__pos")),
+            "__to": F.coalesce(F.lead("__pos").over(by_time), F.lit(axis_length)),
+        }
+    )
+    expanded = owned.crossJoin(F.broadcast(axis_array)).select(
+        F.explode(
+            F.slice("__axis", F.col("__from") + 1, F.col("__to") - F.col("__from"))
+        ).alias("window_start"),
+        "city",
+        "avg_temp_c",
+    )
+    return expanded
+
+
+def _fill_joined_grid(cells: DataFrame, axis: DataFrame, segment: str) -> DataFrame:
     cities = cells.select("city").distinct()
     # The output is axis x cities by definition; the planner broadcasts the
     # smaller side when its measured size allows it.
@@ -126,7 +172,8 @@ def city_trend(
     """The trend chart's data: recent rows (limit first, then city), gap filled.
 
     ``rows=None`` takes the whole history. With ``wide`` the result is pivoted to
-    one column per city, as the chart draws it.
+    one column per city, as the chart draws it; the ``DataFrame`` returned
+    is otherwise the long form ``window_start, city, avg_temp_c``.
     """
     if rows is None:
         base = city_windows if city == ALL_CITIES else city_windows.where(F.col("city") == city)
@@ -135,7 +182,10 @@ def city_trend(
     long = trend_grid(base.select("window_start", "city", "avg_temp_c"))
     if wide:
         return pivot_city_series(long)
-    return long.orderBy("window_start", "city")
+    # A limited trend is small enough to hand over in time order; the whole
+    # history is left unsorted rather than range-shuffled for an order no
+    # consumer of the long form needs.
+    return long if rows is None else long.orderBy("window_start", "city")
 
 
 def pivot_city_series(rows: DataFrame, cities: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators.decode import flatten_observations, timed_readings
+from isobar.operators.decode import timed_readings
 from isobar.operators.windows import avg_temp_per_window, closed_windows, events_per_window
 from isobar.schemas import CITY_WINDOW_SCHEMA, EVENT_WINDOW_SCHEMA
 from isobar.session import new_work_dir, use_utc
@@ -40,11 +40,15 @@ def stored_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_frequent_city(spark: SparkSession, data_dir: str) -> str | None:
     """The city decoded from the most messages (ties: smallest name), or None.
 
-    One aggregate; only the winning row reaches the driver.
+    One aggregate; only the two leading rows reach the driver. NULL is one of
+    the groups, so the best named city is among the first two; filtering it out
+    before the aggregate would make Spark parse every payload twice.
     """
-    obs = flatten_observations(read_messages(spark, data_dir)).where(F.col("city").isNotNull())
-    top = obs.groupBy("city").count().orderBy(F.desc("count"), F.asc("city")).limit(1).first()
-    return None if top is None else top["city"]
+    obs = timed_readings(read_messages(spark, data_dir))
+    counts = obs.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+    leaders = counts.orderBy(F.desc("n"), F.asc_nulls_last("city")).limit(2).collect()
+    named = [r["city"] for r in leaders if r["city"] is not None]
+    return named[0] if named else None
 
 
 def backfill_store(spark: SparkSession, data_dir: str) -> tuple[TableStore, TableStore]:
