@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.operators.serving import ALL_CITIES, DEFAULT_ROWS, recent_city_windows
+from isobar.session import materialize
 
 DEFAULT_SEGMENT = "day"
 
@@ -123,15 +124,25 @@ def trend_grid(
     filled with the segmented window fills instead.
     """
     present = rows.where(F.col("city").isNotNull() & F.col("avg_temp_c").isNotNull())
-    cells = present.groupBy("window_start", "city").agg(F.max("avg_temp_c").alias("avg_temp_c"))
+    # One row per present cell: small next to the grid, and read four times below.
+    cells = materialize(
+        present.groupBy("window_start", "city").agg(F.max("avg_temp_c").alias("avg_temp_c"))
+    )
     axis = cells.select("window_start").distinct()
-    axis_length = axis.count()
+    sizes = cells.agg(
+        F.count_distinct("window_start").alias("times"), F.count_distinct("city").alias("cities")
+    ).first()
+    axis_length, city_count = sizes["times"], sizes["cities"]
     if axis_length <= max_broadcast_axis:
-        return _expand_ranges(cells, axis, axis_length)
+        return _expand_ranges(cells, axis, axis_length, axis_length * city_count)
     return _fill_joined_grid(cells, axis, segment)
 
 
-def _expand_ranges(cells: DataFrame, axis: DataFrame, axis_length: int) -> DataFrame:
+# Grid rows one task produces; the cells are spread so each task expands about this many.
+GRID_ROWS_PER_TASK = 1_000_000
+
+
+def _expand_ranges(cells: DataFrame, axis: DataFrame, axis_length: int, grid_rows: int) -> DataFrame:
     # Positions on the axis; one window over the measured, bounded axis.
     positions = axis.withColumn("__pos", F.row_number().over(Window.orderBy("window_start")) - 1)
     axis_array = axis.agg(F.array_sort(F.collect_list("window_start")).alias("__axis"))
@@ -143,7 +154,11 @@ def _expand_ranges(cells: DataFrame, axis: DataFrame, axis_length: int) -> DataF
             "__to": F.coalesce(F.lead("__pos").over(by_time), F.lit(axis_length)),
         }
     )
-    expanded = owned.crossJoin(F.broadcast(axis_array)).select(
+    # The cells are few and the grid many times larger: spread the cells by the
+    # size of what they expand into, not by their own size.
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, -(-grid_rows // GRID_ROWS_PER_TASK))
+    spread = owned.repartition(tasks, "city", "__from")
+    expanded = spread.crossJoin(F.broadcast(axis_array)).select(
         F.explode(
             F.slice("__axis", F.col("__from") + 1, F.col("__to") - F.col("__from"))
         ).alias("window_start"),

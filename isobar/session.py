@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -28,21 +28,34 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and landed tables.
 
-    Read from ``spark.checkpoint.dir``; when the session has none, a new local
-    folder is made and set, which only suits a single machine.
+    Read from ``spark.checkpoint.dir``, else from the checkpoint folder already
+    set on the SparkContext; when there is neither, a new local folder is made
+    and set as the context's checkpoint folder, which only suits one machine.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         root = tempfile.mkdtemp(prefix="isobar-")
         log.warning("no %s set; using the local folder %s", CHECKPOINT_SETTING, root)
-        spark.conf.set(CHECKPOINT_SETTING, root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint below the shared root and read it from there.
+
+    For small intermediate tables that several actions reuse: the plan above
+    it runs once, and an executor lost later costs a re-read, not a re-run.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job``, below the shared root."""
     path = f"{shared_root(spark)}/isobar/{job}-{uuid.uuid4().hex[:12]}"
