@@ -127,7 +127,7 @@ def live_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store, _ = _stores(root)
     readings = live_readings(spark, recorded_topic(data_dir), EARLIEST)
     start_event_counts(readings, store, f"{root}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
-    return _read_or_empty(spark, store)
+    return store.read(spark)
 
 
 def live_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +137,7 @@ def live_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
     _, store = _stores(root)
     readings = live_readings(spark, recorded_topic(data_dir), EARLIEST)
     start_city_means(readings, store, f"{root}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
-    return _read_or_empty(spark, store)
-
-
-def _read_or_empty(spark: SparkSession, store: TableStore) -> DataFrame:
-    if store._has_rows(spark):
-        return store.read(spark)
-    return spark.createDataFrame([], store.schema)
+    return store.read(spark)
 
 
 def live_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +150,10 @@ def live_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     job.await_all()
     counts = [
-        _read_or_empty(spark, events).agg(F.count(F.lit(1)).alias("rows")).select(
+        events.read(spark).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("event_windows").alias("table"), "rows"
         ),
-        _read_or_empty(spark, cities).agg(F.count(F.lit(1)).alias("rows")).select(
+        cities.read(spark).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("city_windows").alias("table"), "rows"
         ),
     ]

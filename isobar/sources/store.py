@@ -82,8 +82,10 @@ class TableStore:
         spark: SparkSession,
         split: tuple[datetime, datetime, int] | None = None,
     ) -> DataFrame:
-        """Every stored row. ``split=(lower, upper, parts)`` reads it as disjoint ranges of
-        ``window_start`` that together hold each row once."""
+        """Every stored row (none before the first append). ``split=(lower, upper, parts)``
+        reads it as disjoint ranges of ``window_start`` that together hold each row once."""
+        if not self.exists(spark):
+            return spark.createDataFrame([], self.schema)
         table = spark.read.schema(self.schema).parquet(self.path)
         if split is None:
             return table
@@ -93,7 +95,8 @@ class TableStore:
             out = out.unionAll(p)
         return out
 
-    def _has_rows(self, spark: SparkSession) -> bool:
+    def exists(self, spark: SparkSession) -> bool:
+        """True once anything has been appended."""
         jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
         fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jvm_path)
@@ -102,7 +105,7 @@ class TableStore:
         """Append ``batch``; with a key, skip the rows whose key is already stored."""
         batch = batch.select(*self.schema.fieldNames())
         spark = batch.sparkSession
-        if self.key and self._has_rows(spark):
+        if self.key and self.exists(spark):
             batch.persist()
             try:
                 rows_not_stored(batch, self.read(spark), self.key).write.mode("append").parquet(self.path)

@@ -51,7 +51,7 @@ def _seconds(ts):
 
 
 def _emitted(spark, store, seen):
-    if not store._has_rows(spark):
+    if not store.exists(spark):
         return []
     rows = [tuple(r) for r in store.read(spark).collect()]
     new = [r for r in rows if r not in seen]
