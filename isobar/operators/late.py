@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobar.functions.time import tumbling_bounds
 from isobar.operators.windows import CITY_WINDOW, EVENT_WINDOW, WATERMARK_DELAY
 
 DEFAULT_SLICE_OFFSETS = 1 << 16
@@ -59,27 +60,30 @@ def late_readings(
         messages.select("topic_partition", "topic_offset", "msg_time"), slice_offsets=slice_offsets
     )
     watermark = F.date_trunc("millisecond", F.col("seen_before")) - F.expr(f"INTERVAL {delay}")
-    staged = seen.withColumn("watermark", watermark)
-    per_size = [
-        staged.select(
-            "topic_partition",
-            "topic_offset",
-            "msg_time",
-            F.lit(size).alias("window_size"),
-            F.window("msg_time", size).alias("w"),
-            "watermark",
-        ).select(
+    # One running maximum serves every window size: the sizes are unpivoted
+    # after it rather than recomputing it per size.
+    bounds = {size: tumbling_bounds(F.col("msg_time"), size) for size in sizes}
+    per_size = F.array(
+        *[
+            F.struct(
+                F.lit(size).alias("window_size"),
+                start.alias("window_start"),
+                end.alias("window_end"),
+            )
+            for size, (start, end) in bounds.items()
+        ]
+    )
+    return (
+        seen.select("topic_partition", "topic_offset", "msg_time", watermark.alias("watermark"),
+                    F.explode(per_size).alias("w"))
+        .select(
             "topic_partition",
             "topic_offset",
             "msg_time",
-            "window_size",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            "w.window_size",
+            "w.window_start",
+            "w.window_end",
             "watermark",
         )
-        for size in sizes
-    ]
-    out = per_size[0]
-    for df in per_size[1:]:
-        out = out.unionByName(df)
-    return out.where(F.col("window_end") <= F.col("watermark"))
+        .where(F.col("window_end") <= F.col("watermark"))
+    )
