@@ -211,3 +211,21 @@ def test_late_readings_match_brute_force(spark, data_root, folder):
             newest = t if newest is None or t > newest else newest
     got = [(r[0], r[1], r[3]) for r in late_readings(spark.read.parquet(f"{path}/weather_messages.parquet"), slice_offsets=500).collect()]
     assert_same_rows(got, expected)
+
+
+def test_fetch_function_from_a_driver_only_module(spark, tmp_path, monkeypatch):
+    # A module only the driver can import, as user code often is on a cluster.
+    (tmp_path / "driver_only_stub.py").write_text(
+        "from isobar.operators.responses import FetchResult\n"
+        "def fetch(city):\n"
+        "    if city == 'x':\n"
+        "        raise ValueError('made-up failure')\n"
+        "    return FetchResult(200, '{\"name\": \"%s\"}' % city)\n"
+    )
+    monkeypatch.syspath_prepend(str(tmp_path))
+    import importlib
+
+    stub = importlib.import_module("driver_only_stub")
+    keys = spark.createDataFrame([("x",), ("y",)], "city string")
+    got = {r["city"]: (r["status"], r["error"]) for r in ops.fetch_by_key(keys, stub.fetch).collect()}
+    assert got == {"x": (None, "made-up failure"), "y": (200, None)}
