@@ -76,7 +76,8 @@ def test_trend_grid_matches_pandas(spark, seed, max_axis):
 
 @pytest.fixture()
 def city_windows(spark):
-    # (minute, city, mean) with a replayed row, NULL means and a NULL city.
+    # Made-up window rows for the test: (minute, city, mean) with a replayed
+    # row, NULL means and a NULL city.
     rows = [
         (0, "A", 10.0), (0, "B", 20.0), (1, "A", 12.0), (1, "A", 12.0), (2, "A", None),
         (2, "C", None), (3, "B", 18.0), (3, "D", 30.0), (4, None, 5.0),

@@ -21,6 +21,7 @@ GOOD = (
     '"weather":[{"description":"clear"},{"description":"mist"}]}'
 )
 
+# Made-up API responses for the test, some deliberately broken:
 # (city, status, body, error) -> (kind, message); kind None means accepted.
 RESPONSES = [
     ("A", 200, GOOD, None, None, None),

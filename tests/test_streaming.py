@@ -21,7 +21,8 @@ from tests.helpers import assert_same_rows, spark_rows
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
-# Each step adds one file of (seconds after T0, city, temperature) readings.
+# Made-up readings for the test. Each step adds one file of
+# (seconds after T0, city, temperature) readings, some arriving late.
 STEPS = [
     [(1, "A", 10), (3, "B", 20), (10, "A", 14), (59, "A", None)],
     [(130, "A", 30)],
