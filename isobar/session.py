@@ -62,3 +62,30 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+# Settings for long-running live jobs on a cluster; each applies only where the
+# session does not set its own value.
+STREAMING_SETTINGS = {
+    # Open-window state in RocksDB: many cities do not fit the heap-backed store.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Commit state changes incrementally instead of full snapshots.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Stamp every row of a micro-batch with one UTC clock reading.
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure_streaming(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply ``STREAMING_SETTINGS`` where unset, and optionally the shuffle width.
+
+    Call before a live query first starts: its checkpoint then fixes the number
+    of state partitions for good.
+    """
+    for key, value in STREAMING_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
