@@ -1,16 +1,19 @@
 """Strict JSON decoding as column expressions.
 
 ``from_json`` is permissive: it reads single-quoted documents, ``NaN`` tokens and
-an object followed by junk, and it leaves a malformed document as a row of
-NULLs. The jobs need one exact rule instead: a payload decodes only when it is
-one JSON object, and then each leaf of the wrong type is NULL on its own.
-
-The rule is built from one ``from_json`` pass with strict parser options and a
-corrupt-record column. Spark fills that column both for malformed text and for
-a leaf of the wrong type, so only those few flagged rows are parsed a second
-time, against a schema without fields, where only malformed text can be
-flagged. A trimmed text must also start with ``{`` and end with ``}``, which
-rejects junk after the object (the parser stops at the end of the first one).
+an object followed by junk (the parser stops at the end of the first value),
+and it leaves a malformed document as a row of NULLs. The jobs need one exact
+rule instead: a payload decodes only when it is one JSON object, and then each
+leaf of the wrong type is NULL on its own.
+
+The rule takes one parse per message. The text is wrapped as a one-element
+JSON array, ``[text]``, and parsed with strict options against an array of the
+schema: anything after the object breaks the array's syntax, a second value
+makes the array longer, and a non-object element comes back NULL. The payload
+decodes when the array parses, holds exactly one element, and that element is
+an object. Wrong-typed leaves stay NULL inside the element (Spark's partial
+results). Only text that closes the array itself and opens another one after
+the object (``{...}],[...``) gets past this test.
 
 Filters over decoded leaves are best applied to stored observations (the lake)
 rather than straight after decoding: Spark pushes a filter below the decoding
@@ -23,8 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Parser options that make from_json reject what strict JSON rejects.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -34,7 +35,6 @@ STRICT_JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
 }
 
 # The four white-space characters JSON allows around a value.
@@ -52,40 +52,37 @@ def valid_utf8(payload: Column) -> Column:
 
 
 def strict_json_value(text: Column) -> Column:
-    """The text parsed as a variant when it is exactly one JSON value, else NULL."""
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    # The variant parser stops after the first value; the shape test rejects
-    # anything after it (a scalar may hold no white space inside).
-    whole = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(trimmed) >= 2))
-        .otherwise(~trimmed.rlike("[ \\t\\n\\r]"))
-    )
-    return F.when(whole, F.try_parse_json(text))
+    """The text parsed as a variant when it is exactly one JSON value, else NULL.
+
+    The variant parser is strict about syntax but stops after the first value;
+    counting the elements of ``[text]`` rejects anything after it.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(F.coalesce(one_value, F.lit(False)), F.try_parse_json(text))
 
 
-# A schema without fields: from_json then flags only text that is not one JSON object.
-_VALIDITY_SCHEMA = T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())])
+def _one_element_array(text: Column, schema: T.StructType) -> Column:
+    """``text`` wrapped as ``[text]`` and parsed as an array of ``schema``."""
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS)
 
 
-def _object_shaped(text: Column) -> Column:
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def _single_object(parsed: Column) -> Column:
+    # One element, and it is an object (a JSON null or a scalar element is NULL).
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, 0).isNotNull(), F.lit(False))
 
 
-def _parses_as_object(text: Column) -> Column:
-    return F.from_json(text, _VALIDITY_SCHEMA, STRICT_JSON_OPTIONS)[CORRUPT_FIELD].isNull()
+# An element schema with one field that weather documents do not have: the
+# parse then builds almost nothing and serves only as a validity test.
+_VALIDITY_SCHEMA = T.StructType([T.StructField("__isobar_unused", T.StringType())])
 
 
 def is_json_object(text: Column, utf8_ok: Column | None = None) -> Column:
     """True when ``text`` is exactly one JSON object (one parse, no leaves built)."""
-    valid = text.isNotNull() & _object_shaped(text) & _parses_as_object(text)
+    valid = _single_object(_one_element_array(text, _VALIDITY_SCHEMA))
     if utf8_ok is not None:
-        valid = valid & utf8_ok
-    return F.coalesce(valid, F.lit(False))
+        valid = valid & F.coalesce(utf8_ok, F.lit(False))
+    return valid
 
 
 def is_json_text(text: Column) -> Column:
@@ -106,29 +103,12 @@ def decode_object(
     original bytes were not UTF-8; those never decode.
     """
     parsed_name = f"__{alias}_parsed"
-    text_name = f"__{alias}_text"
-    flagged = with_corrupt_field(schema)
-    staged = df.withColumns(
-        {
-            text_name: text,
-            parsed_name: F.from_json(text, flagged, STRICT_JSON_OPTIONS),
-        }
-    )
-    t = F.col(text_name)
+    staged = df.withColumn(parsed_name, _one_element_array(text, schema))
     parsed = F.col(parsed_name)
-    clean = parsed[CORRUPT_FIELD].isNull() | _parses_as_object(t)
-    valid = t.isNotNull() & _object_shaped(t) & clean
+    valid = _single_object(parsed)
     if utf8_ok is not None:
-        valid = valid & utf8_ok
-    # The corrupt-record field stays in the struct; callers read only the schema's fields.
-    return staged.withColumn(alias, F.when(F.coalesce(valid, F.lit(False)), parsed)).drop(
-        parsed_name, text_name
-    )
-
-
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    """``schema`` plus the corrupt-record text field."""
-    return T.StructType(schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+        valid = valid & F.coalesce(utf8_ok, F.lit(False))
+    return staged.withColumn(alias, F.when(valid, F.get(parsed, 0))).drop(parsed_name)
 
 
 def json_member_text(value: Column, member: str) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from isobar.functions.json import binary_text, decode_object, is_json_object, valid_utf8
 from isobar.functions.time import day_parts, iso_utc_text
@@ -19,12 +20,31 @@ from isobar.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA, READING_SCHEMA
 
 _DOC = "__doc"
 
+# The payload schema as parsed: ``weather`` elements are read as variants, so an
+# element that is not an object is NULL on its own instead of nulling the
+# whole array, and ``description`` is typed per element.
+PAYLOAD_PARSE_SCHEMA = T.StructType(
+    [
+        f if f.name != "weather" else T.StructField("weather", T.ArrayType(T.VariantType()))
+        for f in PAYLOAD_SCHEMA.fields
+    ]
+)
+
+
+def _description(element: Column) -> Column:
+    return F.try_variant_get(element, "$.description", "string")
+
 
 def _decoded(messages: DataFrame, payload: str, schema) -> DataFrame:
     raw = F.col(payload)
     return decode_object(messages, binary_text(raw), schema, _DOC, utf8_ok=valid_utf8(raw))
 
 
+def weather_elements(doc: Column) -> Column:
+    """``weather`` as ``array<struct<description>>``, every element kept in order."""
+    return F.transform(doc["weather"], lambda e: F.struct(_description(e).alias("description")))
+
+
 def decode_payload(
     messages: DataFrame, payload: str = "payload", keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -34,13 +54,12 @@ def decode_payload(
     that does not decode stays as a row of NULLs.
     """
     doc = F.col(_DOC)
-    return _decoded(messages, payload, PAYLOAD_SCHEMA).select(
-        *keep, *[doc[f].alias(f) for f in PAYLOAD_FIELDS]
-    )
+    fields = [weather_elements(doc).alias(f) if f == "weather" else doc[f].alias(f) for f in PAYLOAD_FIELDS]
+    return _decoded(messages, payload, PAYLOAD_PARSE_SCHEMA).select(*keep, *fields)
 
 
 def observation_columns(doc: Column) -> list[Column]:
-    """The six observation leaves of a decoded document.
+    """The six observation leaves of a document decoded with ``PAYLOAD_PARSE_SCHEMA``.
 
     Only the first ``weather`` element counts; ``get`` gives NULL for an empty
     array where ``[0]`` would raise under ANSI mode.
@@ -51,7 +70,7 @@ def observation_columns(doc: Column) -> list[Column]:
         doc["main"]["temp"].alias("temperature_c"),
         doc["main"]["humidity"].alias("humidity"),
         doc["wind"]["speed"].alias("wind_speed"),
-        F.get(doc["weather"], 0)["description"].alias("weather_description"),
+        _description(F.get(doc["weather"], 0)).alias("weather_description"),
     ]
 
 
@@ -59,7 +78,7 @@ def flatten_observations(
     messages: DataFrame, payload: str = "payload", keep: Sequence[str] = ()
 ) -> DataFrame:
     """``keep`` columns plus the six observation columns, one row per message."""
-    return _decoded(messages, payload, PAYLOAD_SCHEMA).select(
+    return _decoded(messages, payload, PAYLOAD_PARSE_SCHEMA).select(
         *keep, *observation_columns(F.col(_DOC))
     )
 
