@@ -136,3 +136,51 @@ def test_preview_is_a_sub_multiset(spark, odd):
     pool = Counter(spark_rows(flatten_observations(read_messages(spark, odd))
                               .select("city", "temperature_c", "humidity", "wind_speed")))
     assert not rows - pool
+
+
+def _split_topic(spark, source, root):
+    """Deliver the recorded topic as two files, the second after the first run."""
+    messages = read_messages(spark, source).orderBy("topic_partition", "topic_offset")
+    rows = messages.collect()
+    half = len(rows) // 2
+    schema = messages.schema
+    return (
+        lambda: spark.createDataFrame(rows[:half], schema).coalesce(1).write.parquet(f"{root}/topic/part1"),
+        lambda: spark.createDataFrame(rows[half:], schema).coalesce(1).write.parquet(f"{root}/topic/part2"),
+    )
+
+
+def test_lake_and_archive_resume_without_loss_or_repeats(spark, odd, scratch):
+    from isobar.sources.archive import read_day_archive
+    from isobar.streaming.lake import archive_observations, land_observations
+
+    first, second = _split_topic(spark, odd, scratch)
+    topic = FileTopic(f"{scratch}/topic/*")
+    for deliver in (first, second):
+        deliver()
+        land_observations(spark, topic, f"{scratch}/lake", f"{scratch}/chk/lake", "earliest", AVAILABLE_NOW).awaitTermination()
+        archive_observations(
+            spark, topic, f"{scratch}/archive", f"{scratch}/chk/archive", clock=F.col("msg_time"),
+            starting_offsets="earliest", trigger=AVAILABLE_NOW,
+        ).awaitTermination()
+    expected = flatten_observations(read_messages(spark, odd))
+    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch}/lake")), spark_rows(expected))
+    archived = read_day_archive(spark, f"{scratch}/archive")
+    assert_same_rows(
+        spark_rows(archived),
+        spark_rows(topic_jobs.stamp_observations(spark, odd).drop("topic_partition", "topic_offset")),
+    )
+
+
+def test_window_job_ends_with_its_first_query(spark, scratch):
+    _envelopes(spark, STEPS[0], 0).coalesce(1).write.parquet(f"{scratch}/topic/step0")
+    topic = FileTopic(f"{scratch}/topic/*")
+    from isobar.streaming.live import start_window_job
+
+    events = TableStore(f"{scratch}/events", EVENT_WINDOW_SCHEMA)
+    means = TableStore(f"{scratch}/means", CITY_WINDOW_SCHEMA)
+    job = start_window_job(spark, topic, events, means, f"{scratch}/chk", "earliest", {"processingTime": "1 second"})
+    job.event_counts.processAllAvailable()
+    job.event_counts.stop()
+    job.await_any(poll_seconds=0.5)
+    assert not job.event_counts.isActive and not job.city_means.isActive
