@@ -230,3 +230,37 @@ def test_fetch_function_from_a_driver_only_module(spark, tmp_path, monkeypatch):
     keys = spark.createDataFrame([("x",), ("y",)], "city string")
     got = {r["city"]: (r["status"], r["error"]) for r in ops.fetch_by_key(keys, stub.fetch).collect()}
     assert got == {"x": (None, "made-up failure"), "y": (200, None)}
+
+
+def test_http_fetch_builds_the_request_and_keeps_errors(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    seen = []
+
+    class _Reply(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        seen.append((url, timeout))
+        if "nowhere" in url:
+            raise urllib.error.HTTPError(url, 404, "Not Found", {}, io.BytesIO(b'{"message":"city not found"}'))
+        return _Reply(b'{"name":"Zahl\\u00e9"}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    # A made-up key and address for the test.
+    fetch = ops.http_fetch("made-up-key", "https://weather.invalid/data/2.5/weather", timeout=3.0)
+    ok = fetch("Zahlé")
+    missing = fetch("nowhere")
+    assert ok.status == 200 and json.loads(ok.body)["name"] == "Zahlé"
+    assert missing == ops.FetchResult(404, '{"message":"city not found"}')
+    url, timeout = seen[0]
+    assert timeout == 3.0 and "q=Zahl%C3%A9" in url and "units=metric" in url and "appid=made-up-key" in url
+    assert "made-up-key" not in (ok.body + missing.body)
