@@ -93,7 +93,7 @@ def preview_observations(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
     first rows of the topic directly instead of landing all of it.
     """
     use_utc(spark)
-    return preview(flatten_observations(read_messages(spark, data_dir)), n)
+    return preview(flatten_observations(read_messages(spark, data_dir, spread=False)), n)
 
 
 def archive_observations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,11 @@
 A data folder holds one Parquet table per name (``<folder>/<name>.parquet``).
 Only the columns a job selects are read: Spark prunes the scan to them and
 pushes filters into it.
+
+Decoding JSON is the costly step of every job and runs in the scan's tasks. A
+small table stored in few row groups gives fewer scan tasks than there are
+cores, so such a scan is spread by a hash repartition on the table's key first.
+A large table already has many splits and is read as it is.
 """
 
 from __future__ import annotations
@@ -24,21 +29,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic log: ``topic_partition, topic_offset, msg_time, payload``."""
-    return read_table(spark, data_dir, MESSAGES)
+def spread_thin_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` over twice the cores when its scan has fewer
+    splits than cores; otherwise ``df`` unchanged (no shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(2 * cores, *keys)
+
+
+def read_messages(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """The topic log: ``topic_partition, topic_offset, msg_time, payload``.
+
+    ``spread=False`` keeps the scan's own splits, for jobs that stop early (a preview).
+    """
+    table = read_table(spark, data_dir, MESSAGES)
+    return spread_thin_scan(table, "topic_partition", "topic_offset") if spread else table
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded API responses: ``request_id, requested_at, city, status, body, error``."""
-    return read_table(spark, data_dir, RESPONSES)
+    return spread_thin_scan(read_table(spark, data_dir, RESPONSES), "request_id")
 
 
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The poll key list: ``city_id, city, country, lat, lon, added_at``."""
-    return read_table(spark, data_dir, CITIES)
+    """The poll key list: ``city_id, city, country, lat, lon, added_at``.
+
+    Spread like the other tables, which also sets how many polls run at once.
+    """
+    return spread_thin_scan(read_table(spark, data_dir, CITIES), "city_id")
 
 
 def read_archive_object_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy archive as stored objects: ``object_name, last_modified, size_bytes, content``."""
-    return read_table(spark, data_dir, ARCHIVE_OBJECTS)
+    return spread_thin_scan(read_table(spark, data_dir, ARCHIVE_OBJECTS), "object_name")
