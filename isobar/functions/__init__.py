@@ -3,6 +3,7 @@
 from isobar.functions.json import (
     binary_text,
     decode_object,
+    is_json_object,
     is_json_text,
     json_member_text,
     strict_json_value,
@@ -13,11 +14,13 @@ from isobar.functions.time import (
     folder_parts,
     iso_utc_text,
     parse_iso_instant,
+    tumbling_bounds,
 )
 
 __all__ = [
     "binary_text",
     "decode_object",
+    "is_json_object",
     "is_json_text",
     "json_member_text",
     "strict_json_value",
@@ -26,4 +29,5 @@ __all__ = [
     "folder_parts",
     "iso_utc_text",
     "parse_iso_instant",
+    "tumbling_bounds",
 ]
