@@ -37,10 +37,6 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-# The four white-space characters JSON allows around a value.
-JSON_WHITESPACE = " \t\n\r"
-
-
 def binary_text(payload: Column) -> Column:
     """UTF-8 bytes as text."""
     return payload.cast("string")
