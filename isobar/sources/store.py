@@ -71,11 +71,18 @@ def split_predicates(
 
 @dataclass
 class TableStore:
-    """A serving table kept as a Parquet folder at ``path``."""
+    """A serving table kept as a Parquet folder at ``path``.
+
+    A micro-batch of closed windows is small, but a stateful stream hands it
+    over in as many partitions as it shuffles to; ``max_files_per_append``
+    bounds the files each append adds. The rows are repartitioned, not
+    coalesced, so the stateful stage upstream keeps its full parallelism.
+    """
 
     path: str
     schema: T.StructType
     key: tuple[str, ...] | None = None
+    max_files_per_append: int = 8
 
     def read(
         self,
@@ -108,12 +115,13 @@ class TableStore:
         if self.key and self.exists(spark):
             batch.persist()
             try:
-                rows_not_stored(batch, self.read(spark), self.key).write.mode("append").parquet(self.path)
+                rows = rows_not_stored(batch, self.read(spark), self.key)
+                rows.repartition(self.max_files_per_append).write.mode("append").parquet(self.path)
             finally:
                 batch.unpersist()
         else:
             rows = batch.dropDuplicates(list(self.key)) if self.key else batch
-            rows.write.mode("append").parquet(self.path)
+            rows.repartition(self.max_files_per_append).write.mode("append").parquet(self.path)
 
     def as_batch_writer(self):
         """A ``foreachBatch`` function that appends each micro-batch here."""
@@ -122,13 +130,18 @@ class TableStore:
 
 @dataclass
 class JdbcStore:
-    """A serving table in a database reached through JDBC."""
+    """A serving table in a database reached through JDBC.
+
+    ``max_connections`` bounds how many connections one append opens (one per
+    partition written).
+    """
 
     url: str
     table: str
     schema: T.StructType
     properties: dict[str, str] = field(default_factory=dict)
     key: tuple[str, ...] | None = None
+    max_connections: int = 8
 
     def read(
         self,
@@ -150,11 +163,16 @@ class JdbcStore:
             batch.persist()
             try:
                 rows = rows_not_stored(batch, self.read(batch.sparkSession), self.key)
-                rows.write.mode("append").jdbc(self.url, self.table, properties=self.properties)
+                self._write(rows)
             finally:
                 batch.unpersist()
         else:
-            batch.write.mode("append").jdbc(self.url, self.table, properties=self.properties)
+            self._write(batch)
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.repartition(self.max_connections).write.mode("append").jdbc(
+            self.url, self.table, properties=self.properties
+        )
 
     def as_batch_writer(self):
         """A ``foreachBatch`` function that appends each micro-batch here."""
