@@ -264,3 +264,28 @@ def test_http_fetch_builds_the_request_and_keeps_errors(monkeypatch):
     url, timeout = seen[0]
     assert timeout == 3.0 and "q=Zahl%C3%A9" in url and "units=metric" in url and "appid=made-up-key" in url
     assert "made-up-key" not in (ok.body + missing.body)
+
+
+def test_one_poll_feeds_both_producer_outputs(spark, scratch):
+    from isobar.plans.response_jobs import run_producer
+    from isobar.sources.topic import FileTopic, header_value, read_published
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def stub(city):
+        # Made-up answers for the test; every call is counted.
+        calls.add(1)
+        if city.startswith("bad"):
+            return ops.FetchResult(404, '{"message":"city not found"}')
+        return ops.FetchResult(200, json.dumps({"name": city}))
+
+    names = [f"city{i}" for i in range(30)] + [f"bad{i}" for i in range(10)]
+    keys = spark.createDataFrame([(n,) for n in names], "city string")
+    responses = ops.poll_responses(keys, stub)
+    topic = FileTopic(f"{scratch}/topic")
+    run_producer(responses, topic, f"{scratch}/errors")
+    assert calls.value == len(names)
+    published = {r[0] for r in read_published(spark, topic).select(header_value("city")).collect()}
+    errors = {r["city"] for r in spark.read.parquet(f"{scratch}/errors").collect()}
+    assert published == set(names[:30]) and errors == set(names[30:])
+    assert responses.select("request_id").distinct().count() == len(names)
