@@ -184,3 +184,11 @@ def test_window_job_ends_with_its_first_query(spark, scratch):
     job.event_counts.stop()
     job.await_any(poll_seconds=0.5)
     assert not job.event_counts.isActive and not job.city_means.isActive
+
+
+def test_batch_read_of_a_file_topic_honours_the_name_filter(spark, odd, scratch):
+    from isobar.sources.topic import read_topic_batch
+
+    # The recorded folder holds many tables; only the topic log may be read.
+    topic = FileTopic(odd, glob="weather_messages.parquet")
+    assert_same_rows(spark_rows(read_topic_batch(spark, topic)), spark_rows(read_messages(spark, odd)))
