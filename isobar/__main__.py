@@ -16,6 +16,7 @@ from isobar.session import use_utc
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="isobar", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")

@@ -30,6 +30,7 @@ def _busiest(spark: SparkSession, data_dir: str) -> str:
 
 
 def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city selector's entries: distinct stored cities, ascending, NULL last."""
     return serving.list_cities(stored_city_windows(spark, data_dir))
 
 
@@ -40,56 +41,69 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_event_windows(spark: SparkSession, data_dir: str, rows: int = serving.DEFAULT_ROWS) -> DataFrame:
+    """The events chart's series: the newest ``rows`` stored 10-second windows, oldest first."""
     return serving.recent_event_windows(stored_event_windows(spark, data_dir), rows)
 
 
 def recent_city_windows(
     spark: SparkSession, data_dir: str, rows: int = serving.DEFAULT_ROWS, city: str = serving.ALL_CITIES
 ) -> DataFrame:
+    """The temperature chart's series: the newest ``rows`` city-minute rows, then ``city``."""
     return serving.recent_city_windows(stored_city_windows(spark, data_dir), rows, city)
 
 
 def recent_city_windows_for_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperature series of the busiest city: its share of the newest rows."""
     return recent_city_windows(spark, data_dir, city=_busiest(spark, data_dir))
 
 
 def filter_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored city-minute row of the busiest city."""
     return serving.filter_city(stored_city_windows(spark, data_dir), _busiest(spark, data_dir))
 
 
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's newest non-NULL minute mean, hottest first."""
     return serving.latest_per_city(stored_city_windows(spark, data_dir))
 
 
 def latest_per_city_for_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-value table computed over all cities, then cut to the busiest city."""
     return serving.latest_per_city(stored_city_windows(spark, data_dir), _busiest(spark, data_dir))
 
 
 def hottest_cities(spark: SparkSession, data_dir: str, k: int = serving.DEFAULT_TOP) -> DataFrame:
+    """The ``k`` cities with the highest latest minute mean."""
     return serving.hottest_cities(stored_city_windows(spark, data_dir), k)
 
 
 def hottest_cities_for_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-``k`` table over all cities, then cut to the busiest city (empty if outside it)."""
     return serving.hottest_cities(stored_city_windows(spark, data_dir), city=_busiest(spark, data_dir))
 
 
 def forward_fill_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored city-minute rows with each NULL mean filled from the city's nearest earlier value."""
     return fill.forward_fill(stored_city_windows(spark, data_dir))
 
 
 def backward_fill_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored city-minute rows with each NULL mean filled from the city's nearest later value."""
     return fill.backward_fill(stored_city_windows(spark, data_dir))
 
 
 def city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend chart's gap-filled grid over the newest 300 city-minute rows."""
     return fill.city_trend(stored_city_windows(spark, data_dir))
 
 
 def city_trend_for_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend grid of the busiest city's share of the newest 300 rows."""
     return fill.city_trend(stored_city_windows(spark, data_dir), city=_busiest(spark, data_dir))
 
 
 def city_trend_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-filled grid over the whole history: every stored minute times every city."""
     return fill.city_trend(stored_city_windows(spark, data_dir), rows=None)
 
 

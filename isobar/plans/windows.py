@@ -21,6 +21,7 @@ from isobar.sources.tables import read_messages
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed readings of the data folder's topic log, in a UTC session."""
     use_utc(spark)
     return timed_readings(read_messages(spark, data_dir))
 

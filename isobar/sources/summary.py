@@ -11,6 +11,7 @@ def overwrite_summary(summary: DataFrame, path: str) -> None:
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """A summary folder's current content."""
     return spark.read.parquet(path)
 
 

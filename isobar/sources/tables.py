@@ -21,6 +21,7 @@ ARCHIVE_OBJECTS = "archive_objects"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
