@@ -7,7 +7,9 @@ topic are supported:
   ``spark-sql-kafka`` package must be on the classpath).
 - ``FileTopic``: a folder of Parquet files holding envelope rows, such as an
   export of the topic log. A stream over it picks up each new file once, and
-  its checkpoint records which files were read.
+  its checkpoint records which files were read. Starting at ``latest`` means
+  the files written after the query's first start, an instant kept in a
+  marker folder beside the checkpoint.
 
 Each reader of a topic gets every message: a topic is read, never consumed.
 """
@@ -15,6 +17,7 @@ Each reader of a topic gets every message: a topic is read, never consumed.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,14 +67,33 @@ def _kafka_envelope(df: DataFrame) -> DataFrame:
     )
 
 
+def first_start(spark: SparkSession, marker: str) -> datetime:
+    """The instant a query first started, kept as text in the folder ``marker``.
+
+    The first call writes the current time; every later call, after any
+    restart, reads the same instant back.
+    """
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marker)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+        spark.createDataFrame([(now,)], "value string").coalesce(1).write.text(marker)
+    text = spark.read.text(marker).first()["value"]
+    return datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=timezone.utc)
+
+
 def read_topic_stream(
-    spark: SparkSession, topic: Topic, starting_offsets: str = "latest"
+    spark: SparkSession,
+    topic: Topic,
+    starting_offsets: str = "latest",
+    start_marker: str | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` as a stream of envelope rows, payload bytes untouched.
 
-    ``starting_offsets`` applies to the first start of a Kafka query only; after
-    that the query's checkpoint decides. A file topic always starts with the
-    files already present.
+    ``starting_offsets`` applies to the first start only; after that the
+    query's checkpoint decides. For a file topic, ``latest`` needs
+    ``start_marker``, a folder beside the checkpoint that keeps the first start
+    instant; ``earliest`` reads the files already present too.
     """
     if isinstance(topic, KafkaTopic):
         reader = (
@@ -87,7 +109,16 @@ def read_topic_stream(
         reader = reader.option("pathGlobFilter", topic.glob)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(topic.max_files_per_trigger))
-    return reader.parquet(topic.path)
+    stream = reader.parquet(topic.path)
+    if starting_offsets == "earliest":
+        return stream
+    if starting_offsets != "latest":
+        raise ValueError(f"a file topic starts at 'earliest' or 'latest', not {starting_offsets!r}")
+    if start_marker is None:
+        raise ValueError("a file topic read from 'latest' needs start_marker beside its checkpoint")
+    since = first_start(spark, start_marker)
+    newer = F.col("_metadata.file_modification_time") > F.lit(since)
+    return stream.where(newer).select(*ENVELOPE_SCHEMA.fieldNames())
 
 
 def read_topic_batch(spark: SparkSession, topic: Topic) -> DataFrame:

@@ -20,6 +20,11 @@ from isobar.sources.topic import Topic, read_topic_stream
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _marker(checkpoint: str) -> str:
+    # Beside the checkpoint, not inside it: the checkpoint belongs to Spark.
+    return f"{checkpoint.rstrip('/')}-first-start"
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
@@ -37,7 +42,8 @@ def land_observations(
     No message is filtered: undecodable payloads land as rows of NULLs and
     replays land again. Neither message time nor position is written.
     """
-    observations = flatten_observations(read_topic_stream(spark, topic, starting_offsets))
+    messages = read_topic_stream(spark, topic, starting_offsets, _marker(checkpoint))
+    observations = flatten_observations(messages)
     writer = (
         observations.select(*OBSERVATION_COLUMNS)
         .writeStream.format("parquet")
@@ -62,7 +68,7 @@ def archive_observations(
     ``clock`` is an expression over the envelope columns; by default each
     micro-batch is stamped with its processing time, one instant for the batch.
     """
-    messages = read_topic_stream(spark, topic, starting_offsets)
+    messages = read_topic_stream(spark, topic, starting_offsets, _marker(checkpoint))
     clocked = messages.withColumn("__clock", clock if clock is not None else F.current_timestamp())
     observations = flatten_observations(clocked, keep=("__clock",))
     records = stamp_observations(observations, F.col("__clock")).select(

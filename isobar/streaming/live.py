@@ -33,10 +33,15 @@ from isobar.sources.topic import Topic, read_topic_stream
 
 
 def live_readings(
-    spark: SparkSession, topic: Topic, starting_offsets: str = "latest", delay: str = WATERMARK_DELAY
+    spark: SparkSession,
+    topic: Topic,
+    starting_offsets: str = "latest",
+    delay: str = WATERMARK_DELAY,
+    start_marker: str | None = None,
 ) -> DataFrame:
     """Watermarked ``event_time, city, temperature_c`` from the topic."""
-    return with_lateness(timed_readings(read_topic_stream(spark, topic, starting_offsets)), delay)
+    messages = read_topic_stream(spark, topic, starting_offsets, start_marker)
+    return with_lateness(timed_readings(messages), delay)
 
 
 def _start(windows: DataFrame, store: Store, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
@@ -113,8 +118,8 @@ def start_window_job(
     trigger: dict | None = None,
 ) -> WindowJob:
     """Start both window queries from one topic definition, each with its own checkpoint and state."""
-    readings = live_readings(spark, topic, starting_offsets)
     root = checkpoint_root.rstrip("/")
+    readings = live_readings(spark, topic, starting_offsets, start_marker=f"{root}/first-start")
     return WindowJob(
         start_event_counts(readings, event_store, f"{root}/event_counts", trigger=trigger),
         start_city_means(readings, city_store, f"{root}/city_means", trigger=trigger),

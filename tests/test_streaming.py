@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from isobar.operators.decode import flatten_observations
 from isobar.plans import stream_jobs, topic_jobs
 from isobar.plans.windows import stored_city_windows, stored_event_windows
-from isobar.schemas import CITY_WINDOW_SCHEMA, ENVELOPE_SCHEMA, EVENT_WINDOW_SCHEMA
+from isobar.schemas import CITY_WINDOW_SCHEMA, ENVELOPE_SCHEMA, EVENT_WINDOW_SCHEMA, OBSERVATION_SCHEMA
 from isobar.sources.store import TableStore
 from isobar.sources.tables import read_messages
 from isobar.sources.topic import FileTopic
@@ -192,3 +192,28 @@ def test_batch_read_of_a_file_topic_honours_the_name_filter(spark, odd, scratch)
     # The recorded folder holds many tables; only the topic log may be read.
     topic = FileTopic(odd, glob="weather_messages.parquet")
     assert_same_rows(spark_rows(read_topic_batch(spark, topic)), spark_rows(read_messages(spark, odd)))
+
+
+def test_file_topic_latest_skips_what_was_there_at_first_start(spark, odd, scratch):
+    import time as clock
+
+    messages = read_messages(spark, odd, spread=False).orderBy("topic_partition", "topic_offset").collect()
+    schema = ENVELOPE_SCHEMA
+    spark.createDataFrame(messages[:100], schema).coalesce(1).write.parquet(f"{scratch}/topic/old")
+    clock.sleep(1.1)
+    topic = FileTopic(f"{scratch}/topic/*")
+    lake = f"{scratch}/lake"
+    from isobar.streaming.lake import land_observations
+
+    def run():
+        land_observations(spark, topic, lake, f"{scratch}/chk", "latest", AVAILABLE_NOW).awaitTermination()
+
+    run()  # first start: the old file is skipped
+    assert spark.read.schema(OBSERVATION_SCHEMA).parquet(lake).count() == 0
+    clock.sleep(1.1)
+    spark.createDataFrame(messages[100:130], schema).coalesce(1).write.parquet(f"{scratch}/topic/new")
+    run()  # a restart delivers only what arrived after the first start
+    run()  # and nothing twice
+    landed = spark_rows(spark.read.parquet(lake))
+    expected = spark_rows(flatten_observations(spark.createDataFrame(messages[100:130], schema)))
+    assert_same_rows(landed, expected)
