@@ -289,3 +289,29 @@ def test_one_poll_feeds_both_producer_outputs(spark, scratch):
     errors = {r["city"] for r in spark.read.parquet(f"{scratch}/errors").collect()}
     assert published == set(names[:30]) and errors == set(names[30:])
     assert responses.select("request_id").distinct().count() == len(names)
+
+
+def test_day_mismatch_cases(spark, scratch):
+    from datetime import date
+
+    from isobar.plans import archive_jobs as jobs
+
+    # Made-up archive objects for the test.
+    rows = [
+        ("year=2026/month=03/day=06/a.json", '{"city":"A","event_time":"2026-03-05T23:59:59.999999+00:00"}'),
+        ("year=2026/month=03/day=05/b.json", '{"city":"B","event_time":"2026-03-05T10:00:00+00:00"}'),
+        ("year=2026/month=03/day=07/c.json", '{"city":"C","event_time":"2026-03-05T10:00:00+00:00"}'),
+        ("year=2026/month=03/day=07/d.json", '{"city":"D","event_time":null}'),
+        ("year=2026/month=03/day=07/e.json", '{"city":"E","event_time":"yesterday"}'),
+        ("year=2026/month=03/day=07/f.json", '{"city":"F"}'),
+    ]
+    path = f"{scratch}/data"
+    spark.createDataFrame(
+        [(n, datetime(2026, 3, 7), len(c), c) for n, c in rows],
+        "object_name string, last_modified timestamp, size_bytes long, content string",
+    ).write.parquet(f"{path}/archive_objects.parquet")
+    got = {tuple(r) for r in jobs.archive_day_mismatch(spark, path).collect()}
+    assert got == {
+        ("year=2026/month=03/day=06/a.json", "2026-03-05T23:59:59.999999+00:00", date(2026, 3, 6), date(2026, 3, 5)),
+        ("year=2026/month=03/day=07/c.json", "2026-03-05T10:00:00+00:00", date(2026, 3, 7), date(2026, 3, 5)),
+    }
