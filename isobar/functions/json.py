@@ -65,7 +65,11 @@ def _one_element_array(text: Column, schema: T.StructType) -> Column:
 
 def _single_object(parsed: Column) -> Column:
     # One element, and it is an object (a JSON null or a scalar element is NULL).
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, 0).isNotNull(), F.lit(False))
+    # Each element becomes "o" (object) or "n" (anything else) and the marks are
+    # joined: only a single object gives "o". ``parsed`` is referenced once, so
+    # inside a filter the parse runs once per row.
+    marks = F.array_join(F.transform(parsed, lambda e: F.when(e.isNull(), "n").otherwise("o")), "")
+    return F.coalesce(marks == "o", F.lit(False))
 
 
 # An element schema with one field that weather documents do not have: the

@@ -40,9 +40,10 @@ def test_no_python_in_core_plans(spark, sf001, job):
 def test_each_message_is_parsed_once(spark, sf001):
     for job in (topic_jobs.flatten_observations, topic_jobs.timed_readings, topic_jobs.undecodable_messages):
         plan = _plan(job(spark, sf001))
-        # The full parse once; the fields-free validity parse only on flagged rows.
-        full_parses = len(re.findall(r"from_json\(StructField\(name", plan))
-        assert full_parses <= 1, job.__name__
+        # One parse per message: validity and fields come from the same from_json.
+        # The scan line only lists the filter it could not push down.
+        evaluated = [line for line in plan.split("\n") if "FileScan" not in line]
+        assert sum(line.count("from_json(") for line in evaluated) == 1, job.__name__
 
 
 def test_window_scan_reads_two_columns(spark, sf001):
