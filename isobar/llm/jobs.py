@@ -11,6 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobar.llm.extraction import extract_text
+from isobar.llm.line_rules import line_rules
+from isobar.llm.line_templates import drop_recurring_lines
 from isobar.llm.mixing import mix_sources
 from isobar.llm.near_duplicates import near_duplicates
 from isobar.llm.packing import pack_documents
@@ -50,3 +53,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles agree to 90 hundredths or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the line rules for every document."""
+    return line_rules(read_table(spark, data_dir, "documents")).drop("removed_lines")
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_recurring_lines(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
