@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.extraction import extract_text
+from isobar.llm.licenses import scan_licenses
 from isobar.llm.line_rules import line_rules
 from isobar.llm.line_templates import drop_recurring_lines
 from isobar.llm.mixing import mix_sources
 from isobar.llm.near_duplicates import near_duplicates
+from isobar.llm.neighbours import nearest_neighbours
 from isobar.llm.packing import pack_documents
+from isobar.llm.quality_net import labelled_sample, score_quality, train
 from isobar.llm.token_files import read_token_files, write_token_files
 from isobar.session import new_work_dir
 from isobar.sources.tables import read_table
@@ -68,3 +71,24 @@ def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> Dat
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length in code points."""
     return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all vectors."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score of every document, learned from four fifths of the labels; ``held_out`` marks the rest."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    net = train(*labelled_sample(docs, labels.where(~held_out)))
+    return score_quality(docs, net).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isobar.llm.storage import map_batches, stored, struct
+from isobar.llm.storage import map_batches, stored, struct, take_lines_out
 from isobar.llm.words import FOLDED, U64, Texts, hash_runs, hash_spans, mix, per_row, separators, slices
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -145,3 +145,12 @@ def line_rules(
         .withColumn("kept", ~F.col("base_failed") & enough)
         .select("doc_id", *_COUNTS, "base_failed", "removed_lines", "kept")
     )
+
+
+def apply_line_rules(docs: DataFrame) -> DataFrame:
+    """The documents that ``line_rules`` keeps, without their lines above the limits.
+
+    Rows are matched by ``doc_id``; one without it can't be judged and is left out.
+    """
+    verdicts = line_rules(docs).where("kept").select("doc_id", F.col("removed_lines").alias("_removed"))
+    return take_lines_out(docs.join(verdicts.dropDuplicates(["doc_id"]), "doc_id"), "_removed").select(docs.columns)

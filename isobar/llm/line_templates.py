@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.storage import stored
+from isobar.llm.storage import stored, take_lines_out
 
 _VARIABLE = "<*>"
 
@@ -70,12 +70,9 @@ def drop_recurring_lines(
         .groupBy("doc_id")
         .agg(F.collect_set("number").alias("_dropped"))
     )
-    own = F.split("text", "\n")
-    left = F.filter(own, lambda line, number: ~F.array_contains("_dropped", number))
-    return (
+    marked = (
         docs.join(dropped, "doc_id", "left")
-        .withColumn("n_lines", F.coalesce(F.size(own), F.lit(0)))
+        .withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)))
         .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)))
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-        .select(*docs.columns, "n_lines", "n_dropped")
     )
+    return take_lines_out(marked, "_dropped").select(*docs.columns, "n_lines", "n_dropped")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isobar.session import new_work_dir
@@ -42,3 +43,9 @@ def map_batches(
 def struct(**fields: T.DataType) -> T.StructType:
     """A schema of nullable fields."""
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+def take_lines_out(docs: DataFrame, numbers: str) -> DataFrame:
+    """``docs`` without the lines of ``text`` whose numbers, from 0, are in the array column ``numbers`` (null: none)."""
+    left = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains(numbers, number))
+    return docs.withColumn("text", F.when(F.col(numbers).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))

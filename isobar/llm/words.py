@@ -36,7 +36,7 @@ def separators(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 BLANKS = separators((0x09, 0x0D), (0x20, 0x20))
-NOT_ALPHANUMERIC = separators((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+NOT_ALPHANUMERIC = separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 EXACT = np.arange(256, dtype=np.uint8)
 LOWER = EXACT.copy()
