@@ -39,7 +39,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest identifier of each group of near copies."""
-    groups = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    groups = near_duplicates(docs, shingles_per_key=60).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id").select(docs.columns)
 
 

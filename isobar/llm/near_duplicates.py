@@ -116,7 +116,13 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_shingles: int = 250_000) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    shingles_per_key: int | None = None,
+    part_shingles: int = 250_000,
+) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents are linked when the Jaccard similarity of their sets of
@@ -124,6 +130,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_shi
     ``component_id`` is the smallest ``doc_id`` that links reach. A null or
     blank text has no shingles and is linked with nothing. Repeated rows are
     returned each. Other columns are ignored, and no rows give no rows.
+
+    By default no link is lost. At low similarities slices are short, and
+    documents that share no more than a phrase may agree in one, which makes
+    blocks large. ``shingles_per_key`` then asks two sets to agree in more slices
+    than one for that many shingles. Sets with a similarity of 0.8 agree in one
+    for each 11 shingles on average, so that 60 loses next to no link.
     """
     key = docs.schema["doc_id"].dataType
     docs = docs.select("doc_id", "text")
@@ -152,11 +164,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_shi
 
     # Every set hangs on the smallest of those that share a key with it.
     keyed = described.select("set", F.explode("keys").alias("key"))
-    pairs = keyed.selectExpr("set as a", "min(set) over (partition by key) as b").where("a <> b").distinct()
-    block_of = connected_components(pairs)
+    pairs = keyed.selectExpr("set as a", "min(set) over (partition by key) as b").where("a <> b")
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("agreeing"))
     sets = described.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
+    if shingles_per_key:
+        sized = pairs.join(sets.select(F.col("set").alias("a"), "n_shingles"), "a")
+        pairs = sized.where(F.col("agreeing") > F.floor(F.col("n_shingles") / shingles_per_key))
+    block_of = connected_components(pairs.select("a", "b"))
     blocks = block_of.union(block_of.select("root", "root").distinct()).toDF("set", "block")
     members = sets.join(blocks, "set")
     totals = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / part_shingles).cast("int").alias("parts"))
