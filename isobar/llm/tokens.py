@@ -29,7 +29,7 @@ class WordEncoder:
     reached they are forgotten, which changes the speed alone.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
 
@@ -67,7 +67,7 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encoded(path: str, column: pa.Array, end_id: int, most: int = 1 << 22) -> Iterator[tuple[int, np.ndarray]]:
+def encoded(path: str, column: pa.Array, end_id: int, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarray]]:
     """Row index and ids of each text of ``column``, ``end_id`` behind them; about ``most`` characters at a time."""
     encoder, end, row = word_encoder(path), np.array([end_id], "<u4").tobytes(), 0
     size = np.cumsum(pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False))
