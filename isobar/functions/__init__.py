@@ -6,7 +6,6 @@ from isobar.functions.json import (
     is_json_object,
     is_json_text,
     json_member_text,
-    strict_json_value,
     valid_utf8,
 )
 from isobar.functions.time import (
@@ -23,7 +22,6 @@ __all__ = [
     "is_json_object",
     "is_json_text",
     "json_member_text",
-    "strict_json_value",
     "valid_utf8",
     "day_parts",
     "folder_parts",

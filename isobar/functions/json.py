@@ -6,14 +6,13 @@ and it leaves a malformed document as a row of NULLs. The jobs need one exact
 rule instead: a payload decodes only when it is one JSON object, and then each
 leaf of the wrong type is NULL on its own.
 
-The rule takes one parse per message. The text is wrapped as a one-element
-JSON array, ``[text]``, and parsed with strict options against an array of the
-schema: anything after the object breaks the array's syntax, a second value
-makes the array longer, and a non-object element comes back NULL. The payload
-decodes when the array parses, holds exactly one element, and that element is
-an object. Wrong-typed leaves stay NULL inside the element (Spark's partial
-results). Only text that closes the array itself and opens another one after
-the object (``{...}],[...``) gets past this test.
+The rule takes one parse per text. The text is put into a JSON array before an
+end marker, ``[text,marker]``, and the array is parsed with strict options. Only
+when the text is exactly one value are there two elements with the marker last:
+junk after a value breaks the array's syntax, a second value makes it longer, and
+a text that closes the array itself hides the marker. A payload decodes when the
+first element is also an object. Wrong-typed leaves stay NULL inside the element
+(Spark's partial results), and of a repeated key the last value counts.
 
 Filters over decoded leaves are best applied to stored observations (the lake)
 rather than straight after decoding: Spark pushes a filter below the decoding
@@ -47,39 +46,29 @@ def valid_utf8(payload: Column) -> Column:
     return F.call_function("is_valid_utf8", payload)
 
 
-def strict_json_value(text: Column) -> Column:
-    """The text parsed as a variant when it is exactly one JSON value, else NULL.
-
-    The variant parser is strict about syntax but stops after the first value;
-    counting the elements of ``[text]`` rejects anything after it.
-    """
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(F.coalesce(one_value, F.lit(False)), F.try_parse_json(text))
+_END = "__isobar_end"
 
 
-def _one_element_array(text: Column, schema: T.StructType) -> Column:
-    """``text`` wrapped as ``[text]`` and parsed as an array of ``schema``."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS)
+def _object_before_end(text: Column, schema: T.StructType) -> Column:
+    """``[text,{marker}]`` parsed as an array of ``schema`` with the marker's field added."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END}"}}]'))
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    return F.from_json(wrapped, T.ArrayType(marked), STRICT_JSON_OPTIONS)
 
 
 def _single_object(parsed: Column) -> Column:
-    # One element, and it is an object (a JSON null or a scalar element is NULL).
-    # Each element becomes "o" (object) or "n" (anything else) and the marks are
-    # joined: only a single object gives "o". ``parsed`` is referenced once, so
-    # inside a filter the parse runs once per row.
-    marks = F.array_join(F.transform(parsed, lambda e: F.when(e.isNull(), "n").otherwise("o")), "")
-    return F.coalesce(marks == "o", F.lit(False))
-
+    # Each element becomes "o" (object), "e" (the end marker) or "n" (anything else)
+    # and the marks are joined: only a single object before the end gives "oe".
+    # ``parsed`` is referenced once, so inside a filter the parse runs once per row.
+    def mark(element: Column) -> Column:
+        return F.when(element.isNull(), "n").when(element[_END] == _END, "e").otherwise("o")
 
-# An element schema with one field that weather documents do not have: the
-# parse then builds almost nothing and serves only as a validity test.
-_VALIDITY_SCHEMA = T.StructType([T.StructField("__isobar_unused", T.StringType())])
+    return F.coalesce(F.array_join(F.transform(parsed, mark), "") == "oe", F.lit(False))
 
 
 def is_json_object(text: Column, utf8_ok: Column | None = None) -> Column:
     """True when ``text`` is exactly one JSON object (one parse, no leaves built)."""
-    valid = _single_object(_one_element_array(text, _VALIDITY_SCHEMA))
+    valid = _single_object(_object_before_end(text, T.StructType()))
     if utf8_ok is not None:
         valid = valid & F.coalesce(utf8_ok, F.lit(False))
     return valid
@@ -87,7 +76,10 @@ def is_json_object(text: Column, utf8_ok: Column | None = None) -> Column:
 
 def is_json_text(text: Column) -> Column:
     """True when the text is one valid JSON value of any kind."""
-    return F.coalesce(strict_json_value(text).isNotNull(), F.lit(False))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
+    ends = F.transform(parsed, lambda e: F.when(e == _END, "e").otherwise("v"))
+    return F.coalesce(F.array_join(ends, "") == "ve", F.lit(False))
 
 
 def decode_object(
@@ -103,14 +95,14 @@ def decode_object(
     original bytes were not UTF-8; those never decode.
     """
     parsed_name = f"__{alias}_parsed"
-    staged = df.withColumn(parsed_name, _one_element_array(text, schema))
+    staged = df.withColumn(parsed_name, _object_before_end(text, schema))
     parsed = F.col(parsed_name)
     valid = _single_object(parsed)
     if utf8_ok is not None:
         valid = valid & F.coalesce(utf8_ok, F.lit(False))
-    return staged.withColumn(alias, F.when(valid, F.get(parsed, 0))).drop(parsed_name)
+    return staged.withColumn(alias, F.when(valid, F.get(parsed, 0).dropFields(_END))).drop(parsed_name)
 
 
-def json_member_text(value: Column, member: str) -> Column:
-    """A top-level member of a parsed JSON value as text; NULL for non-objects."""
-    return F.try_variant_get(value, f"$.{member}", "string")
+def json_member_text(text: Column, member: str) -> Column:
+    """A top-level member of a JSON object as text; NULL for other values."""
+    return F.get_json_object(text, f"$.{member}")

@@ -93,7 +93,7 @@ def preview_observations(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
     first rows of the topic directly instead of landing all of it.
     """
     use_utc(spark)
-    return preview(flatten_observations(read_messages(spark, data_dir, spread=False)), n)
+    return preview(flatten_observations(read_messages(spark, data_dir)), n)
 
 
 def archive_observations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +115,8 @@ def archive_observations_by_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _stores(root: str) -> tuple[TableStore, TableStore]:
     return (
-        TableStore(f"{root}/event_windows", EVENT_WINDOW_SCHEMA),
-        TableStore(f"{root}/city_windows", CITY_WINDOW_SCHEMA),
+        TableStore(f"{root}/event_windows", EVENT_WINDOW_SCHEMA, key=("window_start",)),
+        TableStore(f"{root}/city_windows", CITY_WINDOW_SCHEMA, key=("window_start", "city")),
     )
 
 

@@ -29,13 +29,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and landed tables.
 
     Read from ``spark.checkpoint.dir``, else from the checkpoint folder already
-    set on the SparkContext; when there is neither, a new local folder is made
-    and set as the context's checkpoint folder, which only suits one machine.
+    set on the SparkContext. When there is neither, a session that runs on one
+    machine gets a new local folder, set as the context's checkpoint folder, and
+    a cluster an error.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
+    if not root and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="isobar-")
         log.warning("no %s set; using the local folder %s", CHECKPOINT_SETTING, root)

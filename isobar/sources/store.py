@@ -38,13 +38,15 @@ def _null_safe_keys(df: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, lis
 def rows_not_stored(batch: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The rows of ``batch`` whose key is not in ``stored`` (NULL matching NULL), one per key."""
     batch = batch.dropDuplicates(list(key))
-    bounds = batch.agg(F.min(TIME_COLUMN).alias("lo"), F.max(TIME_COLUMN).alias("hi")).first()
+    # Microseconds since 1970 mean the same on the driver as in Spark, in every time zone.
+    micros = F.unix_micros(TIME_COLUMN)
+    bounds = batch.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         if TIME_COLUMN in key:
             return batch
         candidates = stored
     else:
-        candidates = stored.where(F.col(TIME_COLUMN).between(bounds["lo"], bounds["hi"]))
+        candidates = stored.where(F.col(TIME_COLUMN).between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
     left, names = _null_safe_keys(batch, key)
     right, _ = _null_safe_keys(candidates.select(*key), key)
     return left.join(right.select(*names), names, "left_anti").select(*batch.columns)
@@ -73,16 +75,14 @@ def split_predicates(
 class TableStore:
     """A serving table kept as a Parquet folder at ``path``.
 
-    A micro-batch of closed windows is small, but a stateful stream hands it
-    over in as many partitions as it shuffles to; ``max_files_per_append``
-    bounds the files each append adds. The rows are repartitioned, not
-    coalesced, so the stateful stage upstream keeps its full parallelism.
+    A stateful stream hands closed windows over in as many partitions as it
+    shuffles to. Appends are rebalanced, so the size of a batch sets the number
+    of its files, and the stateful stage upstream keeps its full parallelism.
     """
 
     path: str
     schema: T.StructType
     key: tuple[str, ...] | None = None
-    max_files_per_append: int = 8
 
     def read(
         self,
@@ -116,12 +116,12 @@ class TableStore:
             batch.persist()
             try:
                 rows = rows_not_stored(batch, self.read(spark), self.key)
-                rows.repartition(self.max_files_per_append).write.mode("append").parquet(self.path)
+                rows.hint("rebalance").write.mode("append").parquet(self.path)
             finally:
                 batch.unpersist()
         else:
             rows = batch.dropDuplicates(list(self.key)) if self.key else batch
-            rows.repartition(self.max_files_per_append).write.mode("append").parquet(self.path)
+            rows.hint("rebalance").write.mode("append").parquet(self.path)
 
     def as_batch_writer(self):
         """A ``foreachBatch`` function that appends each micro-batch here."""

@@ -75,9 +75,10 @@ def first_start(spark: SparkSession, marker: str) -> datetime:
     """
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marker)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    kept = spark.read.text(marker).first() if fs.exists(jvm_path) else None
+    if kept is None:  # also after a first write that was interrupted
         now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-        spark.createDataFrame([(now,)], "value string").coalesce(1).write.text(marker)
+        spark.createDataFrame([(now,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
     text = spark.read.text(marker).first()["value"]
     return datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=timezone.utc)
 
@@ -154,8 +155,9 @@ def publish(
 
     ``headers`` columns travel as message headers, never as the key. A broker
     assigns partitions, offsets and times; a file topic takes the Spark
-    partition, a per-partition increasing offset and the write time.
+    partition, an offset beyond all stored ones and the write time.
     """
+    spark = messages.sparkSession
     header_col = _headers(**{h: F.col(h) for h in headers})
     if isinstance(topic, KafkaTopic):
         (
@@ -167,10 +169,14 @@ def publish(
             .save()
         )
         return
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(topic.path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stored = read_topic_batch(spark, topic).agg(F.max("topic_offset")).first()[0] if fs.exists(jvm_path) else None
+    begin = 0 if stored is None else stored + 1
     (
         messages.select(
             F.spark_partition_id().alias("topic_partition"),
-            F.monotonically_increasing_id().alias("topic_offset"),
+            (F.monotonically_increasing_id() + begin).alias("topic_offset"),
             F.current_timestamp().alias("msg_time"),
             F.col(value).alias("payload"),
             header_col.alias("headers"),

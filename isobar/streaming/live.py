@@ -93,19 +93,28 @@ class WindowJob:
         Raises the stopped query's error, if it failed.
         """
         queries = (self.event_counts, self.city_means)
-        while all(q.isActive for q in queries):
-            queries[0].awaitTermination(poll_seconds)
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        try:
+            while all(q.isActive for q in queries):
+                queries[0].awaitTermination(poll_seconds)
+        finally:
+            self.stop()
         for q in queries:
             if q.exception() is not None:
                 raise q.exception()
 
     def await_all(self) -> None:
         """Block until both queries stop (for bounded triggers such as ``availableNow``)."""
-        self.event_counts.awaitTermination()
-        self.city_means.awaitTermination()
+        try:
+            self.event_counts.awaitTermination()
+            self.city_means.awaitTermination()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop what still runs."""
+        for query in (self.event_counts, self.city_means):
+            if query.isActive:
+                query.stop()
 
 
 def start_window_job(

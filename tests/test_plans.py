@@ -51,22 +51,12 @@ def test_window_scan_reads_two_columns(spark, sf001):
     from isobar.operators.windows import avg_temp_per_window, closed_windows
     from isobar.sources.tables import read_messages
 
-    # The plan of a table with enough splits, where no spreading applies.
-    readings = timed_readings(read_messages(spark, sf001, spread=False))
+    readings = timed_readings(read_messages(spark, sf001))
     plan = _plan(closed_windows(avg_temp_per_window(readings), readings))
     assert "ReadSchema: struct<msg_time:timestamp,payload:binary>" in plan
     assert "ReadSchema: struct<msg_time:timestamp>" in plan
 
 
-def test_spreading_leaves_wide_scans_alone(spark, sf001):
-    from isobar.sources.tables import read_table, spread_thin_scan
-
-    table = read_table(spark, sf001, "weather_messages")
-    wide = table.repartition(spark.sparkContext.defaultParallelism * 3)
-    assert spread_thin_scan(wide, "topic_partition") is wide
-    assert spread_thin_scan(table, "topic_partition").rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
-
-
 def test_fills_partition_their_windows(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

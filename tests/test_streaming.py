@@ -197,7 +197,7 @@ def test_batch_read_of_a_file_topic_honours_the_name_filter(spark, odd, scratch)
 def test_file_topic_latest_skips_what_was_there_at_first_start(spark, odd, scratch):
     import time as clock
 
-    messages = read_messages(spark, odd, spread=False).orderBy("topic_partition", "topic_offset").collect()
+    messages = read_messages(spark, odd).orderBy("topic_partition", "topic_offset").collect()
     schema = ENVELOPE_SCHEMA
     spark.createDataFrame(messages[:100], schema).coalesce(1).write.parquet(f"{scratch}/topic/old")
     clock.sleep(1.1)
