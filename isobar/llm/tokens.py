@@ -47,18 +47,21 @@ class WordEncoder:
         new = list(dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(split))))
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            spelled = [word[1:] if word[:1] == " " else " " + word for word in part]
+            found = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
             self.known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
+        """The words of a text. The first, before which no space belongs, gets one as a mark; no other begins with any."""
         # A run of blanks is encoded as a whole: only lone spaces part the text.
         if text[:1].isspace() or text[-1:].isspace() or _DOUBLE_BLANK.search(text):
             words = _SINGLE_SPACE.split(text)
         else:
             words = text.split(" ")
-        return [words[0], *(" " + word for word in words[1:])]
+        words[0] = " " + words[0]
+        return words
 
 
 @cache
