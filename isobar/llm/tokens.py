@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain, filterfalse
@@ -38,18 +39,21 @@ class WordEncoder:
             self.tokenizer.model._resize_cache(0)
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null has none."""
         split = [self._pieces(text or "") for text in texts]
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        new = list(dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(split))))
+        if len(self.known) > self.most_words // 2:
+            self.known, self.older = {}, self.known
+        new = dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(split)))
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        new = [word for word in new if word not in self.known]
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
             spelled = [word[1:] if word[:1] == " " else " " + word for word in part]
             found = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            self.known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found)))
+            self.known.update(zip(part, (array("I", x.ids).tobytes() for x in found)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     @staticmethod
