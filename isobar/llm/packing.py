@@ -59,7 +59,12 @@ def pieces_of(n_tokens: int, length: int) -> list[tuple[int, int]]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, most_open: int = 1024
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    length: int = 2048,
+    most_open: int = 1024,
+    most_words: int = 600_000,
 ) -> DataFrame:
     """Pack the texts of ``docs`` (``doc_id``, ``text``) into sequences of at most ``length`` tokens.
 
@@ -67,7 +72,8 @@ def pack_documents(
     ``ids``, its token ids as little-endian unsigned 32-bit integers. A document
     is its text's ids, then ``end_id``; only one longer than a sequence is cut.
     A null or empty text is the end id alone, repeated rows are packed each, and
-    other columns are ignored. No rows give no rows.
+    other columns are ignored. No rows give no rows. A worker keeps the ids of up to
+    ``most_words`` words, at some 200 bytes each.
     """
     schema = struct(
         doc_id=docs.schema["doc_id"].dataType,
@@ -92,7 +98,7 @@ def pack_documents(
                 arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
                 return pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(at)), *arrays], schema.names)
 
-            for row, ids in encoded(tokenizer, batch["text"], end_id):
+            for row, ids in encoded(tokenizer, batch["text"], end_id, most_words):
                 for piece, (start, n) in enumerate(pieces_of(len(ids), length)):
                     number, offset = sequences.place(n)
                     rows.append((row, piece, start, n, first_number + number, offset, ids[start : start + n].tobytes()))

@@ -59,7 +59,12 @@ def _block(doc_ids: list, documents: list[np.ndarray]) -> tuple:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, block_tokens: int = 1 << 22
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int,
+    block_tokens: int = 1 << 22,
+    most_words: int = 1_600_000,
 ) -> None:
     """Encode the texts of ``docs`` (``doc_id``, ``text``) and write them to ``path`` in ascending ``doc_id`` order.
 
@@ -67,6 +72,7 @@ def write_token_files(
     ``end_id`` follows each document's ids; a null or empty text is that id
     alone. Repeated rows are written each, other columns are ignored, and no
     rows leave an empty table. A block closes at ``block_tokens``.
+    A worker keeps the ids of up to ``most_words`` words, at some 200 bytes each.
     """
     key = docs.schema["doc_id"].dataType
     schema = struct(
@@ -95,7 +101,7 @@ def write_token_files(
             listed = pa.list_(batch.schema.field("doc_id").type)
             kinds = (pa.int32(), pa.int64(), pa.int64(), listed, pa.list_(pa.int64()), *[pa.binary()] * 3)
             keys = batch["doc_id"].to_pylist()
-            for row, ids in encoded(tokenizer, batch["text"], end_id):
+            for row, ids in encoded(tokenizer, batch["text"], end_id, most_words):
                 doc_ids.append(keys[row])
                 documents.append(ids)
                 held += len(ids)

@@ -69,14 +69,16 @@ class WordEncoder:
 
 
 @cache
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, most_words: int) -> WordEncoder:
     """The encoder of one tokenizer file, shared by the tasks that a worker process runs in turn."""
-    return WordEncoder(path)
+    return WordEncoder(path, most_words)
 
 
-def encoded(path: str, column: pa.Array, end_id: int, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarray]]:
+def encoded(
+    path: str, column: pa.Array, end_id: int, most_words: int, most: int = 1 << 20
+) -> Iterator[tuple[int, np.ndarray]]:
     """Row index and ids of each text of ``column``, ``end_id`` behind them; about ``most`` characters at a time."""
-    encoder, end, row = word_encoder(path), np.array([end_id], "<u4").tobytes(), 0
+    encoder, end, row = word_encoder(path, most_words), np.array([end_id], "<u4").tobytes(), 0
     size = np.cumsum(pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False))
     while row < len(column):
         before = size[row - 1] if row else 0
