@@ -16,6 +16,8 @@ reuses the shuffle of the first level. NULL keys form a series of their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,16 +99,7 @@ def backward_fill(
     return _fill(df, key, order, value, segment, forward=False)
 
 
-# Axis length up to which the grid is expanded against a broadcast copy of the
-# axis (8 bytes a time: 2 million minutes, almost four years, is 16 MB).
-MAX_BROADCAST_AXIS = 2_000_000
-
-
-def trend_grid(
-    rows: DataFrame,
-    segment: str = DEFAULT_SEGMENT,
-    max_broadcast_axis: int = MAX_BROADCAST_AXIS,
-) -> DataFrame:
+def trend_grid(rows: DataFrame) -> DataFrame:
     """Align city series on one time axis and fill every cell.
 
     ``rows`` is ``window_start, city, avg_temp_c``. Rows with a NULL city or mean
@@ -115,67 +108,45 @@ def trend_grid(
     value (the larger one if a cell repeats), else the city's nearest earlier,
     else its nearest later value.
 
-    The grid is the output itself, so its size is fixed; what matters is not
-    shuffling it. Each present cell owns the axis positions from its own time
-    up to the city's next value (the first cell also owns the leading gap), and
-    those positions are expanded where the cell lives, against the axis held
-    as one sorted array. That array is broadcast only after its length is
-    measured; beyond ``max_broadcast_axis`` the grid is built by a join and
-    filled with the segmented window fills instead.
+    Each present cell owns the times from its own up to the city's next value;
+    the first also owns the leading gap. An owned range is cut by day and
+    expanded from the sorted times of that day, so the grid, which is the output
+    and much larger than the cells, is never shuffled.
     """
     present = rows.where(F.col("city").isNotNull() & F.col("avg_temp_c").isNotNull())
-    # One row per present cell: small next to the grid, and read four times below.
-    cells = materialize(
-        present.groupBy("window_start", "city").agg(F.max("avg_temp_c").alias("avg_temp_c"))
+    # One row per present cell: small next to the grid, and read several times below.
+    cells = materialize(present.groupBy("window_start", "city").agg(F.max("avg_temp_c").alias("avg_temp_c")))
+    axis = cells.select("window_start").distinct().withColumn("day", F.to_date("window_start"))
+    in_day = Window.partitionBy("day").orderBy("window_start")
+    positions = axis.withColumn("pos", F.row_number().over(in_day))
+    days = axis.groupBy("day").agg(F.array_sort(F.collect_list("window_start")).alias("times"))
+
+    series = Window.partitionBy("city").orderBy("window_start")
+    placed = cells.join(positions, "window_start").withColumns(
+        {
+            "first": F.row_number().over(series) == 1,
+            "next_day": F.lead("day").over(series),
+            "next_pos": F.lead("pos").over(series),
+        }
     )
-    axis = cells.select("window_start").distinct()
-    sizes = cells.agg(
-        F.count_distinct("window_start").alias("times"), F.count_distinct("city").alias("cities")
-    ).first()
-    axis_length, city_count = sizes["times"], sizes["cities"]
-    if axis_length <= max_broadcast_axis:
-        return _expand_ranges(cells, axis, axis_length, axis_length * city_count)
-    return _fill_joined_grid(cells, axis, segment)
-
-
-# Grid rows one task produces; the cells are spread so each task expands about this many.
-GRID_ROWS_PER_TASK = 1_000_000
-
-
-def _expand_ranges(cells: DataFrame, axis: DataFrame, axis_length: int, grid_rows: int) -> DataFrame:
-    # Positions on the axis; one window over the measured, bounded axis.
-    positions = axis.withColumn("__pos", F.row_number().over(Window.orderBy("window_start")) - 1)
-    axis_array = axis.agg(F.array_sort(F.collect_list("window_start")).alias("__axis"))
-    placed = cells.join(F.broadcast(positions), "window_start")
-    by_time = Window.partitionBy("city").orderBy("__pos")
+    first_day, last_day = (cells.agg(F.to_date(f("window_start"))).scalar() for f in (F.min, F.max))
     owned = placed.withColumns(
         {
-            "__from": F.when(F.row_number().over(by_time) == 1, F.lit(0)).otherwise(F.col("__pos")),
-            "__to": F.coalesce(F.lead("__pos").over(by_time), F.lit(axis_length)),
+            "from_day": F.when(F.col("first"), first_day).otherwise(F.col("day")),
+            "from_pos": F.when(F.col("first"), 1).otherwise(F.col("pos")),
+            "to_day": F.coalesce("next_day", last_day),
         }
     )
-    # The cells are few and the grid many times larger: spread the cells by the
-    # size of what they expand into, not by their own size.
-    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, -(-grid_rows // GRID_ROWS_PER_TASK))
-    spread = owned.repartition(tasks, "city", "__from")
-    expanded = spread.crossJoin(F.broadcast(axis_array)).select(
-        F.explode(
-            F.slice("__axis", F.col("__from") + 1, F.col("__to") - F.col("__from"))
-        ).alias("window_start"),
-        "city",
-        "avg_temp_c",
+    by_day = owned.withColumn("day", F.explode(F.sequence("from_day", "to_day")))
+    # A fixed width: by the size of these rows Spark would merge them into a few tasks.
+    width = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    begin = F.when(F.col("day") == F.col("from_day"), F.col("from_pos")).otherwise(1)
+    end = F.when(F.col("day") == F.col("next_day"), F.col("next_pos")).otherwise(F.size("times") + 1)
+    return (
+        by_day.repartition(width, "city", "day")
+        .join(days, "day")
+        .select(F.explode(F.slice("times", begin, end - begin)).alias("window_start"), "city", "avg_temp_c")
     )
-    return expanded
-
-
-def _fill_joined_grid(cells: DataFrame, axis: DataFrame, segment: str) -> DataFrame:
-    cities = cells.select("city").distinct()
-    # The output is axis x cities by definition; the planner broadcasts the
-    # smaller side when its measured size allows it.
-    grid = axis.crossJoin(cities)
-    aligned = grid.join(cells, ["window_start", "city"], "left")
-    filled = backward_fill(forward_fill(aligned, segment=segment), segment=segment)
-    return filled.select("window_start", "city", "avg_temp_c")
 
 
 def city_trend(
@@ -203,16 +174,38 @@ def city_trend(
     return long if rows is None else long.orderBy("window_start", "city")
 
 
+def city_columns(cities: Iterable[str], taken: Iterable[str] = ("window_start",)) -> dict[str, str]:
+    """A column name for each city, unique without regard to case as Spark compares them.
+
+    A city keeps its name unless an earlier one, in code point order, took it;
+    then a number is added: ``Zahle``, ``zahle (2)``.
+    """
+    used = {name.lower() for name in taken}
+    names = {}
+    for city in sorted(set(cities)):
+        name, n = city, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{city} ({n})"
+        used.add(name.lower())
+        names[city] = name
+    return names
+
+
 def pivot_city_series(rows: DataFrame, cities: list[str] | None = None) -> DataFrame:
     """Time-by-city matrix: one row per ``window_start`` ascending, one column per city.
 
     NULL cities and NULL means are dropped first, so all-NULL rows and columns
-    vanish. A repeated cell keeps the larger value. Give ``cities`` to fix the
-    columns and skip the pass that finds them.
+    vanish. A repeated cell keeps the larger value. ``city_columns`` tells which
+    column belongs to which city. Give ``cities`` to fix the columns and skip
+    the pass that finds them.
     """
     present = rows.where(F.col("city").isNotNull() & F.col("avg_temp_c").isNotNull())
     if cities is None:
-        wide = present.groupBy("window_start").pivot("city")
-    else:
-        wide = present.groupBy("window_start").pivot("city", cities)
-    return wide.agg(F.max("avg_temp_c")).orderBy("window_start")
+        # As many names as the matrix has columns.
+        cities = [r["city"] for r in present.select("city").distinct().collect()]
+    names = city_columns(cities)
+    means = [F.max(F.when(F.col("city") == city, F.col("avg_temp_c"))).alias(name) for city, name in names.items()]
+    if not means:
+        return present.select("window_start").distinct().orderBy("window_start")
+    return present.groupBy("window_start").agg(*means).orderBy("window_start")

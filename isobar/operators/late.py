@@ -2,16 +2,9 @@
 
 A watermarked stream drops a reading whose window ends at or before the
 watermark, and keeps no side output of it. This report recovers those readings
-from the topic log. Arrival order is the offset order of each topic partition;
-the watermark a reading meets is the newest message time already read from
-its partition, truncated to milliseconds, minus the delay. Other partitions
-can only advance the stream's watermark further, so every listed reading is
-dropped by a stream that reads its partition in order.
-
-The running maximum is computed in two levels so that no task holds a whole
-partition: a running max inside slices of ``slice_offsets`` consecutive
-offsets, and the maximum of all earlier slices from a small table with one row
-per slice.
+from the topic log and the micro-batches that delivered it: the watermark a
+reading meets is the newest message time of all earlier batches, truncated to
+milliseconds, minus the delay. Readings of one batch never make each other late.
 """
 
 from __future__ import annotations
@@ -24,66 +17,40 @@ from pyspark.sql import functions as F
 from isobar.functions.time import tumbling_bounds
 from isobar.operators.windows import CITY_WINDOW, EVENT_WINDOW, WATERMARK_DELAY
 
-DEFAULT_SLICE_OFFSETS = 1 << 16
 
+def batch_watermarks(messages: DataFrame, batch: str = "batch", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """``batch, watermark``: the watermark in force while each micro-batch was read.
 
-def seen_before(
-    messages: DataFrame,
-    time_col: str = "msg_time",
-    slice_offsets: int = DEFAULT_SLICE_OFFSETS,
-) -> DataFrame:
-    """Add ``seen_before``: the newest ``time_col`` at a smaller offset of the same partition."""
-    part, offset = "topic_partition", "topic_offset"
-    staged = messages.withColumn("__slice", F.floor(F.col(offset) / F.lit(slice_offsets)))
-    inside = Window.partitionBy(part, "__slice").orderBy(offset).rowsBetween(Window.unboundedPreceding, -1)
-    local = staged.withColumn("__local", F.max(time_col).over(inside))
-    slices = staged.groupBy(part, "__slice").agg(F.max(time_col).alias("__slice_max"))
-    earlier = Window.partitionBy(part).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.select(part, "__slice", F.max("__slice_max").over(earlier).alias("__carry"))
-    joined = local.join(carried, [part, "__slice"], "left")
-    return joined.withColumn("seen_before", F.greatest("__local", "__carry")).drop(
-        "__slice", "__local", "__carry"
-    )
+    One row per micro-batch; the first batch meets none (NULL).
+    """
+    newest = messages.groupBy(batch).agg(F.max("msg_time").alias("newest"))
+    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    watermark = F.date_trunc("millisecond", F.max("newest").over(earlier)) - F.expr(f"INTERVAL {delay}")
+    return newest.select(batch, watermark.alias("watermark"))
 
 
 def late_readings(
     messages: DataFrame,
     sizes: Sequence[str] = (EVENT_WINDOW, CITY_WINDOW),
     delay: str = WATERMARK_DELAY,
-    slice_offsets: int = DEFAULT_SLICE_OFFSETS,
+    batch: str = "batch",
+    keep: Sequence[str] = ("topic_partition", "topic_offset", "msg_time"),
 ) -> DataFrame:
-    """``topic_partition, topic_offset, msg_time, window_size, window_start, window_end, watermark``.
+    """``keep`` columns, then ``window_size, window_start, window_end, watermark``.
 
     One row per reading and window size whose window had closed when it arrived.
+    The column ``batch`` of ``messages`` numbers the micro-batches in the order
+    in which the stream read them.
     """
-    seen = seen_before(
-        messages.select("topic_partition", "topic_offset", "msg_time"), slice_offsets=slice_offsets
-    )
-    watermark = F.date_trunc("millisecond", F.col("seen_before")) - F.expr(f"INTERVAL {delay}")
-    # One running maximum serves every window size: the sizes are unpivoted
-    # after it rather than recomputing it per size.
-    bounds = {size: tumbling_bounds(F.col("msg_time"), size) for size in sizes}
-    per_size = F.array(
-        *[
-            F.struct(
-                F.lit(size).alias("window_size"),
-                start.alias("window_start"),
-                end.alias("window_end"),
-            )
-            for size, (start, end) in bounds.items()
-        ]
-    )
+    closed = batch_watermarks(messages, batch, delay)
+    per_size = []
+    for size in sizes:
+        start, end = tumbling_bounds(F.col("msg_time"), size)
+        per_size.append(F.struct(F.lit(size).alias("window_size"), start.alias("window_start"), end.alias("window_end")))
     return (
-        seen.select("topic_partition", "topic_offset", "msg_time", watermark.alias("watermark"),
-                    F.explode(per_size).alias("w"))
-        .select(
-            "topic_partition",
-            "topic_offset",
-            "msg_time",
-            "w.window_size",
-            "w.window_start",
-            "w.window_end",
-            "watermark",
-        )
+        messages.join(closed, batch)
+        .where(F.col("msg_time") < F.col("watermark"))
+        .select(*keep, "watermark", F.explode(F.array(*per_size)).alias("w"))
+        .select(*keep, "w.*", "watermark")
         .where(F.col("window_end") <= F.col("watermark"))
     )

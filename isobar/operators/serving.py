@@ -88,6 +88,14 @@ def _latest_values(city_windows: DataFrame) -> DataFrame:
     )
 
 
+def latest_city_windows(city_windows: DataFrame) -> DataFrame:
+    """``city, window_start, avg_temp_c``: each city's newest window with a value, NULLs if it has none."""
+    timed = F.when(F.col("avg_temp_c").isNotNull(), F.col("window_start"))
+    return city_windows.groupBy("city").agg(
+        F.max(timed).alias("window_start"), F.max_by("avg_temp_c", timed).alias("avg_temp_c")
+    )
+
+
 def _hottest_first() -> list:
     return [F.desc_nulls_last("avg_temp_c"), F.asc_nulls_last("city")]
 

@@ -35,21 +35,24 @@ def events_per_window(
 
 
 def avg_temp_per_window(
-    readings: DataFrame, size: str = CITY_WINDOW, time_col: str = "event_time"
+    readings: DataFrame, size: str = CITY_WINDOW, time_col: str = "event_time", counted: bool = False
 ) -> DataFrame:
     """``window_start, window_end, city, avg_temp_c``: mean temperature per window and city.
 
     NULL temperatures are skipped; a group with none has a NULL mean, and a NULL
-    city is a group of its own.
+    city is a group of its own. ``counted`` adds ``readings``, the number of all
+    readings of the group.
     """
+    count = [F.count(F.lit(1)).alias("readings")] if counted else []
     return (
         readings.groupBy(F.window(time_col, size).alias("w"), "city")
-        .agg(F.avg("temperature_c").alias("avg_temp_c"))
+        .agg(F.avg("temperature_c").alias("avg_temp_c"), *count)
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "city",
             "avg_temp_c",
+            *(["readings"] if counted else []),
         )
     )
 

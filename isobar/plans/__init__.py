@@ -10,6 +10,7 @@ JOBS = {
     "stamp_observations": topic_jobs.stamp_observations,
     "backfill_event_counts": topic_jobs.backfill_event_counts,
     "backfill_city_minute_means": topic_jobs.backfill_city_minute_means,
+    "city_day_climate": topic_jobs.city_day_climate,
     "read_topic_stream": stream_jobs.read_topic_stream_job,
     "land_observations_parquet": stream_jobs.land_observations_parquet,
     "archive_observations_by_day": stream_jobs.archive_observations_by_day,
@@ -18,10 +19,11 @@ JOBS = {
     "live_event_counts": stream_jobs.live_event_counts,
     "live_city_means": stream_jobs.live_city_means,
     "live_window_job": stream_jobs.live_window_job,
-    "late_reading_drops": stream_jobs.late_reading_drops,
     "fetch_errors": response_jobs.fetch_errors,
     "responses_to_observations": response_jobs.responses_to_observations,
     "publish_accepted_responses": response_jobs.publish_accepted_responses,
+    "responses_to_latest_means": response_jobs.responses_to_latest_means,
+    "city_poll_health": response_jobs.city_poll_health,
     "read_archive_objects": archive_jobs.read_archive_objects,
     "archive_day_mismatch": archive_jobs.archive_day_mismatch,
     "compact_archive_objects": archive_jobs.compact_archive_objects,

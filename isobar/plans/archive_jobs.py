@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isobar.functions.time import parse_iso_instant
 from isobar.operators.summary import avg_temp_by_city
 from isobar.schemas import ARCHIVE_TABLE_SCHEMA
-from isobar.session import new_work_dir, use_utc
+from isobar.session import job_dir, use_utc
 from isobar.sources.archive import read_archive_objects as decode_objects
 from isobar.sources.archive import read_day_archive, write_day_archive
 from isobar.sources.summary import overwrite_summary, read_summary
@@ -25,6 +25,9 @@ def archive_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects filed under a folder date other than the UTC date of their event_time."""
     use_utc(spark)
     records = decode_objects(read_archive_object_table(spark, data_dir))
+    # Filters on exploded values stay above the decode, so each object is parsed once.
+    fields = F.array(F.struct("event_time", "year", "month", "day"))
+    records = records.select("object_name", F.explode(fields).alias("r")).select("object_name", "r.*")
     folder_date = F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-MM-dd")
     event_date = F.to_date(parse_iso_instant(F.col("event_time")))
     return (
@@ -41,22 +44,24 @@ def archive_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_archive(objects: DataFrame, path: str) -> None:
     """Rewrite one-object-per-record as JSON lines by day folder, replacing earlier output."""
-    records = decode_objects(objects).select(*ARCHIVE_TABLE_SCHEMA.fieldNames())
+    # Object names start with their day folder.
+    ordered = objects.repartitionByRange("object_name")
+    records = decode_objects(ordered).select(*ARCHIVE_TABLE_SCHEMA.fieldNames())
     write_day_archive(records, path, mode="overwrite")
 
 
-def compact_archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the legacy archive into a fresh folder and read it back."""
+def compact_archive_objects(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
+    """Compact the legacy archive, replacing an earlier compaction below ``at``, and read it back."""
     use_utc(spark)
-    path = f"{new_work_dir(spark, 'compacted-archive')}/archive"
+    path = f"{job_dir(spark, 'compacted-archive', at)}/archive"
     compact_archive(read_archive_object_table(spark, data_dir), path)
     return read_day_archive(spark, path)
 
 
-def archive_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_city_means(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """All-time mean temperature per city over the archive, written over the previous summary."""
     use_utc(spark)
     records = decode_objects(read_archive_object_table(spark, data_dir))
-    path = f"{new_work_dir(spark, 'archive-summary')}/avg_temp_by_city"
+    path = f"{job_dir(spark, 'archive-summary', at)}/avg_temp_by_city"
     overwrite_summary(avg_temp_by_city(records), path)
     return read_summary(spark, path)

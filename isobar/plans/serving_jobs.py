@@ -7,8 +7,8 @@ messages, the way a user would pick it from the city list.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from isobar.operators import fill, serving
 from isobar.plans.windows import (
     backfill_store,
-    most_frequent_city,
     stored_city_windows,
     stored_event_windows,
+    windows_and_busiest_city,
 )
 from isobar.session import use_utc
 
 
-def _busiest(spark: SparkSession, data_dir: str) -> str:
-    city = most_frequent_city(spark, data_dir)
+def _for_busiest_city(spark: SparkSession, data_dir: str, query: Callable[..., DataFrame]) -> DataFrame:
+    windows, city = windows_and_busiest_city(spark, data_dir)
     # With no decodable city at all, a name no row carries gives the empty answer.
-    return "" if city is None else city
+    return query(windows, city="" if city is None else city)
 
 
 def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def recent_city_windows(
 
 def recent_city_windows_for_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature series of the busiest city: its share of the newest rows."""
-    return recent_city_windows(spark, data_dir, city=_busiest(spark, data_dir))
+    return _for_busiest_city(spark, data_dir, serving.recent_city_windows)
 
 
 def filter_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored city-minute row of the busiest city."""
-    return serving.filter_city(stored_city_windows(spark, data_dir), _busiest(spark, data_dir))
+    return _for_busiest_city(spark, data_dir, serving.filter_city)
 
 
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_city_for_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-value table computed over all cities, then cut to the busiest city."""
-    return serving.latest_per_city(stored_city_windows(spark, data_dir), _busiest(spark, data_dir))
+    return _for_busiest_city(spark, data_dir, serving.latest_per_city)
 
 
 def hottest_cities(spark: SparkSession, data_dir: str, k: int = serving.DEFAULT_TOP) -> DataFrame:
@@ -79,7 +79,7 @@ def hottest_cities(spark: SparkSession, data_dir: str, k: int = serving.DEFAULT_
 
 def hottest_cities_for_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-``k`` table over all cities, then cut to the busiest city (empty if outside it)."""
-    return serving.hottest_cities(stored_city_windows(spark, data_dir), city=_busiest(spark, data_dir))
+    return _for_busiest_city(spark, data_dir, serving.hottest_cities)
 
 
 def forward_fill_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_trend_for_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend grid of the busiest city's share of the newest 300 rows."""
-    return fill.city_trend(stored_city_windows(spark, data_dir), city=_busiest(spark, data_dir))
+    return _for_busiest_city(spark, data_dir, fill.city_trend)
 
 
 def city_trend_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +112,10 @@ def pivot_city_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill.city_trend(stored_city_windows(spark, data_dir), wide=True)
 
 
-def scan_city_window_store(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
-    """The stored city windows read back from the serving store in ``parts`` ranges of window_start."""
-    use_utc(spark)
+def scan_city_window_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored city windows read back from the serving store."""
     _, cities = backfill_store(spark, data_dir)
-    span = cities.read(spark).agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return cities.read(spark)
-    return cities.read(spark, split=(span["lo"], span["hi"] + timedelta(microseconds=1), parts))
+    return cities.read(spark)
 
 
 @dataclass

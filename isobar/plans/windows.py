@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from isobar.operators.decode import timed_readings
 from isobar.operators.windows import avg_temp_per_window, closed_windows, events_per_window
 from isobar.schemas import CITY_WINDOW_SCHEMA, EVENT_WINDOW_SCHEMA
-from isobar.session import new_work_dir, use_utc
+from isobar.session import materialize, new_work_dir, use_utc
 from isobar.sources.store import TableStore
 from isobar.sources.tables import read_messages
 
@@ -38,18 +38,17 @@ def stored_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed_windows(avg_temp_per_window(r), r)
 
 
-def most_frequent_city(spark: SparkSession, data_dir: str) -> str | None:
-    """The city decoded from the most messages (ties: smallest name), or None.
+def windows_and_busiest_city(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | None]:
+    """The stored city windows, and the city decoded from the most messages (ties: smallest name), or None.
 
-    One aggregate; only the two leading rows reach the driver. NULL is one of
-    the groups, so the best named city is among the first two; filtering it out
-    before the aggregate would make Spark parse every payload twice.
+    The windows are written once with their message counts, so the log is parsed
+    once for both. Only the leading city reaches the driver.
     """
-    obs = timed_readings(read_messages(spark, data_dir))
-    counts = obs.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
-    leaders = counts.orderBy(F.desc("n"), F.asc_nulls_last("city")).limit(2).collect()
-    named = [r["city"] for r in leaders if r["city"] is not None]
-    return named[0] if named else None
+    r = readings(spark, data_dir)
+    windows = materialize(avg_temp_per_window(r, counted=True))
+    named = windows.where(F.col("city").isNotNull()).groupBy("city").agg(F.sum("readings").alias("n"))
+    leader = named.orderBy(F.desc("n"), "city").limit(1).collect()
+    return closed_windows(windows.drop("readings"), r), leader[0]["city"] if leader else None
 
 
 def backfill_store(spark: SparkSession, data_dir: str) -> tuple[TableStore, TableStore]:

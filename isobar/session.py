@@ -67,6 +67,12 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def job_dir(spark: SparkSession, job: str, at: str | None) -> str:
+    """Where ``job`` keeps its tables and checkpoints: below ``at``, where the next run
+    continues, or in a new folder when ``at`` is None."""
+    return f"{at.rstrip('/')}/{job}" if at else new_work_dir(spark, job)
+
+
 # Settings for long-running live jobs on a cluster; each applies only where the
 # session does not set its own value.
 STREAMING_SETTINGS = {

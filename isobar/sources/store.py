@@ -89,18 +89,13 @@ class TableStore:
         spark: SparkSession,
         split: tuple[datetime, datetime, int] | None = None,
     ) -> DataFrame:
-        """Every stored row (none before the first append). ``split=(lower, upper, parts)``
-        reads it as disjoint ranges of ``window_start`` that together hold each row once."""
+        """Every stored row, none before the first append.
+
+        ``split`` is for databases: Spark already reads a Parquet folder in parallel.
+        """
         if not self.exists(spark):
             return spark.createDataFrame([], self.schema)
-        table = spark.read.schema(self.schema).parquet(self.path)
-        if split is None:
-            return table
-        parts = [table.where(F.expr(p)) for p in split_predicates(TIME_COLUMN, *split)]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionAll(p)
-        return out
+        return spark.read.schema(self.schema).parquet(self.path)
 
     def exists(self, spark: SparkSession) -> bool:
         """True once anything has been appended."""
@@ -179,4 +174,39 @@ class JdbcStore:
         return lambda df, batch_id: self.append(df, batch_id)
 
 
+@dataclass
+class CorrectedStore:
+    """A keyed serving table with its corrections kept beside it.
+
+    Corrections are appended with a growing revision, so nothing that is being
+    read is rewritten. A read takes each key's latest correction in place of its
+    stored row, and adds the corrections of keys that were never stored.
+    """
+
+    base: TableStore
+    corrections_path: str
+
+    def _corrections(self) -> TableStore:
+        schema = T.StructType([*self.base.schema.fields, T.StructField("revision", T.LongType())])
+        return TableStore(self.corrections_path, schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every stored row with its corrections applied."""
+        columns = self.base.schema.fieldNames()
+        row = F.struct(*columns)
+        revised = self._corrections().read(spark).groupBy(*self.base.key).agg(F.max_by(row, "revision").alias("row"))
+        latest = revised.select("row.*")
+        left, names = _null_safe_keys(self.base.read(spark), self.base.key)
+        right, _ = _null_safe_keys(latest, self.base.key)
+        return left.join(right.select(*names), names, "left_anti").select(*columns).unionByName(latest)
+
+    def correct(self, rows: DataFrame) -> None:
+        """Replace the stored rows that have the keys of ``rows``, or add them; no rows write nothing."""
+        if rows.isEmpty():
+            return
+        store = self._corrections()
+        last = store.read(rows.sparkSession).agg(F.max("revision")).first()[0] or 0
+        store.append(rows.withColumn("revision", F.lit(last + 1).cast("long")))
+
+
 Store = TableStore | JdbcStore

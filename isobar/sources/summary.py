@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isobar.session import materialize
+
 
 def overwrite_summary(summary: DataFrame, path: str) -> None:
     """Write ``summary`` as Parquet at ``path``, replacing what was there: a rerun adds no rows."""
@@ -11,8 +13,8 @@ def overwrite_summary(summary: DataFrame, path: str) -> None:
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """A summary folder's current content."""
-    return spark.read.parquet(path)
+    """A summary folder's current content: the rows stay as read when a later run replaces them."""
+    return materialize(spark.read.parquet(path))
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

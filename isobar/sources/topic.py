@@ -149,14 +149,21 @@ def _headers(**values) -> F.Column:
 
 
 def publish(
-    messages: DataFrame, topic: Topic, value: str = "message", headers: tuple[str, ...] = ()
+    messages: DataFrame,
+    topic: Topic,
+    value: str = "message",
+    headers: tuple[str, ...] = (),
+    time_col: str | None = None,
 ) -> None:
     """Publish each row's ``value`` bytes to ``topic``, unkeyed.
 
     ``headers`` columns travel as message headers, never as the key. A broker
     assigns partitions, offsets and times; a file topic takes the Spark
-    partition, an offset beyond all stored ones and the write time.
+    partition, an offset beyond all stored ones and the time in ``time_col``, by
+    default the write time.
     """
+    if time_col and isinstance(topic, KafkaTopic):
+        raise ValueError("a broker sets the message times itself")
     spark = messages.sparkSession
     header_col = _headers(**{h: F.col(h) for h in headers})
     if isinstance(topic, KafkaTopic):
@@ -177,7 +184,7 @@ def publish(
         messages.select(
             F.spark_partition_id().alias("topic_partition"),
             (F.monotonically_increasing_id() + begin).alias("topic_offset"),
-            F.current_timestamp().alias("msg_time"),
+            (F.col(time_col) if time_col else F.current_timestamp()).alias("msg_time"),
             F.col(value).alias("payload"),
             header_col.alias("headers"),
         )

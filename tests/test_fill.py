@@ -57,21 +57,38 @@ def test_fills_match_pandas(spark, seed, segment):
     assert_same_rows(bwd, _pandas_fill(rows, False))
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-@pytest.mark.parametrize("max_axis", [0, fill.MAX_BROADCAST_AXIS])
-def test_trend_grid_matches_pandas(spark, seed, max_axis):
-    rows = _random_series(seed, span=3000, n=400)
+def _grid_by_hand(rows):
+    """Each city's value at each time: its own, else the nearest earlier, else the nearest later one."""
+    cells = {(t, city): value for t, _, city, value in rows if city is not None and value is not None}
+    times = sorted({t for t, _ in cells})
+    out = []
+    for city in {city for _, city in cells}:
+        known = [t for t in times if (t, city) in cells]
+        for t in times:
+            source = max((k for k in known if k <= t), default=known[0])
+            out.append((t, city, cells[source, city]))
+    return out
+
+
+@pytest.mark.parametrize("seed,span", [(4, 3000), (5, 30000)])
+def test_trend_grid_fills_every_cell(spark, seed, span):
+    rows = _random_series(seed, span=span, n=400)
     df = spark.createDataFrame(rows, CITY_WINDOW_SCHEMA)
-    grid = fill.trend_grid(df.select("window_start", "city", "avg_temp_c"), segment="hour", max_broadcast_axis=max_axis)
-    got = [tuple(r) for r in grid.collect()]
-    pdf = pd.DataFrame(rows, columns=["window_start", "window_end", "city", "avg_temp_c"]).dropna()
-    wide = pdf.pivot_table(index="window_start", columns="city", values="avg_temp_c", aggfunc="max").sort_index()
-    wide = wide.ffill().bfill()
-    expected = [
-        (ts.to_pydatetime(), city, float(v)) for ts, row in wide.iterrows() for city, v in row.items()
+    grid = fill.trend_grid(df.select("window_start", "city", "avg_temp_c"))
+    assert_same_rows([tuple(r) for r in grid.collect()], _grid_by_hand(rows))
+
+
+def test_pivot_with_names_that_differ_in_case_can_be_saved(spark, scratch):
+    rows = [(_minute(0), "Zahle", 1.0), (_minute(0), "zahle", 2.0), (_minute(1), "window_start", 3.0)]
+    df = spark.createDataFrame(rows, "window_start timestamp, city string, avg_temp_c double")
+    fill.pivot_city_series(df).write.parquet(f"{scratch}/wide")
+    names = fill.city_columns(["Zahle", "zahle", "window_start"])
+    assert names == {"Zahle": "Zahle", "window_start": "window_start (2)", "zahle": "zahle (2)"}
+    read = spark.read.parquet(f"{scratch}/wide").orderBy("window_start")
+    assert [tuple(r) for r in read.select("Zahle", "zahle (2)", "window_start (2)").collect()] == [
+        (1.0, 2.0, None),
+        (None, None, 3.0),
     ]
-    assert_same_rows(got, expected)
-    assert all(r[2] is not None for r in got)
 
 
 @pytest.fixture()

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from isobar.plans import serving_jobs, stream_jobs, topic_jobs
+from isobar.plans import archive_jobs, serving_jobs, topic_jobs
 from isobar.plans.windows import stored_city_windows
 
 
@@ -28,7 +28,6 @@ def test_dashboard_limits_are_top_k(spark, sf001):
         stored_city_windows,
         serving_jobs.latest_per_city,
         serving_jobs.forward_fill_city_means,
-        stream_jobs.late_reading_drops,
     ],
     ids=lambda j: j.__name__,
 )
@@ -38,7 +37,13 @@ def test_no_python_in_core_plans(spark, sf001, job):
 
 
 def test_each_message_is_parsed_once(spark, sf001):
-    for job in (topic_jobs.flatten_observations, topic_jobs.timed_readings, topic_jobs.undecodable_messages):
+    jobs = (
+        topic_jobs.flatten_observations,
+        topic_jobs.timed_readings,
+        topic_jobs.undecodable_messages,
+        archive_jobs.archive_day_mismatch,
+    )
+    for job in jobs:
         plan = _plan(job(spark, sf001))
         # One parse per message: validity and fields come from the same from_json.
         # The scan line only lists the filter it could not push down.
@@ -46,6 +51,11 @@ def test_each_message_is_parsed_once(spark, sf001):
         assert sum(line.count("from_json(") for line in evaluated) == 1, job.__name__
 
 
+def test_busiest_city_jobs_filter_stored_windows(spark, sf001):
+    for job in (serving_jobs.filter_city_windows, serving_jobs.latest_per_city_for_city):
+        assert "from_json(" not in _plan(job(spark, sf001)), job.__name__
+
+
 def test_window_scan_reads_two_columns(spark, sf001):
     from isobar.operators.decode import timed_readings
     from isobar.operators.windows import avg_temp_per_window, closed_windows

@@ -194,23 +194,22 @@ def test_split_reads_cover_every_row_once(spark, scratch):
 def test_late_readings_match_brute_force(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     table = pq.read_table(f"{path}/weather_messages.parquet", columns=["topic_partition", "topic_offset", "msg_time"]).to_pylist()
-    by_part: dict = {}
-    for r in table:
-        by_part.setdefault(r["topic_partition"], []).append(r)
-    expected = []
-    for part, msgs in by_part.items():
-        newest = None
-        for m in sorted(msgs, key=lambda r: r["topic_offset"]):
-            t = m["msg_time"].replace(tzinfo=None)
-            if newest is not None:
-                mark = newest.replace(microsecond=newest.microsecond // 1000 * 1000) - timedelta(minutes=2)
+    # Four made-up micro-batches that mix the offsets.
+    newest, expected = None, []
+    for batch in range(4):
+        read = [m for m in table if m["topic_offset"] % 4 == batch]
+        times = [m["msg_time"].replace(tzinfo=None) for m in read]
+        if newest is not None:
+            mark = newest.replace(microsecond=newest.microsecond // 1000 * 1000) - timedelta(minutes=2)
+            for m, t in zip(read, times):
                 for size, label in ((10, "10 seconds"), (60, "1 minute")):
                     epoch = int(t.timestamp() * 1_000_000) // (size * 1_000_000) * size
                     end = datetime.fromtimestamp(epoch + size, timezone.utc).replace(tzinfo=None)
                     if end <= mark:
-                        expected.append((part, m["topic_offset"], label))
-            newest = t if newest is None or t > newest else newest
-    got = [(r[0], r[1], r[3]) for r in late_readings(spark.read.parquet(f"{path}/weather_messages.parquet"), slice_offsets=500).collect()]
+                        expected.append((m["topic_partition"], m["topic_offset"], label))
+        newest = max([*times, *([newest] if newest else [])], default=None)
+    messages = spark.read.parquet(f"{path}/weather_messages.parquet").withColumn("batch", F.col("topic_offset") % 4)
+    got = [(r[0], r[1], r[3]) for r in late_readings(messages).collect()]
     assert_same_rows(got, expected)
 
 
