@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts into which a source's documents fall by hash while the cut for its last epoch is found.
 _BUCKETS = 4096
+#: Parts into which a source's documents fall when they meet its plan.
+_SALTS = 64
 
 
 def count_words(text: Column) -> Column:
@@ -100,10 +102,12 @@ def mix_sources(
     same = F.col("p.source").eqNullSafe(F.col("l.source"))
     plan = plan.alias("p").join(last.alias("l"), same, "left").drop(F.col("l.source"))
 
-    same = F.col("d.source").eqNullSafe(F.col("p.source"))
+    # Each source's plan once per salt, so that the documents of one source spread over many tasks.
+    salted = plan.withColumn("_mix_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    same = F.col("d.source").eqNullSafe(F.col("p.source")) & (F.pmod("d._mix_draw", F.lit(_SALTS)) == F.col("p._mix_salt"))
     more = (F.col("_mix_bucket") < F.col("_mix_cut")) | (
         (F.col("_mix_bucket") == F.col("_mix_cut")) & (F.col("_mix_draw") <= F.col("_mix_last"))
     )
     copies = F.col("_mix_epochs") + F.coalesce(more, F.lit(False)).cast("long")
-    mixed = sized.alias("d").join(plan.alias("p"), same).withColumn("copies", copies)
+    mixed = sized.alias("d").join(salted.alias("p"), same).withColumn("copies", copies)
     return mixed.select(*(F.col(f"d.`{c}`") for c in docs.columns), *added)
