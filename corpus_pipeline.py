@@ -21,6 +21,19 @@ from isobar.llm.storage import stored
 from isobar.sources.tables import read_table
 
 
+#: The columns that the stages work on.
+_OWN = ("doc_id", "text", "source")
+
+
+def _narrow(docs: DataFrame) -> DataFrame:
+    # What an operator adds can't clash with columns that are held in one struct.
+    return docs.select(*_OWN, F.struct(*(c for c in docs.columns if c not in _OWN)).alias("_others"))
+
+
+def _widened(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(c if c in _OWN else F.col(f"_others.`{c}`") for c in columns))
+
+
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     # A shortened text has another length.
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(columns)
@@ -33,21 +46,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without recurring lines; one that has nothing else goes."""
-    left = drop_recurring_lines(docs).where("n_dropped = 0 or text <> ''")
-    return _measured(left, docs.columns)
+    left = drop_recurring_lines(_narrow(docs)).where("n_dropped = 0 or text <> ''")
+    return _measured(_widened(left, docs.columns), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest identifier of each group of near copies."""
+    """The document with the smallest identifier of each group of near copies; a repeated row stays once."""
     groups = near_duplicates(docs, shingles_per_key=60).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id").select(docs.columns)
+    # The join has brought equal identifiers together, so this needs no other shuffle.
+    return docs.join(groups, "doc_id").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    mixed = mix_sources(docs).where("copies > 0")
+    mixed = mix_sources(_narrow(docs)).where("copies > 0")
     repeated = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(docs.columns)
+    return _widened(repeated, docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
