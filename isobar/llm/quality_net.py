@@ -160,7 +160,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 4000, longes
     drawn = labels.where("quality is not null").select("doc_id", "quality")
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = sample.where(F.length("text") <= longest).orderBy("doc_id", "text").select("text", "quality").toArrow()
+    sample = sample.where(F.length("text") <= longest).orderBy("doc_id", "text").limit(most)
+    sample = sample.select("text", "quality").toArrow()
     return sample["text"].combine_chunks(), sample["quality"].to_numpy().astype(float)
 
 
