@@ -1,10 +1,11 @@
 """Quality rules: lines that spread over a host's documents, and what documents have besides them.
 
 A line is hashed in lower case with every digit as 0, and its documents are
-counted per host. Navigation, notices and slogans stand between ever different
-lines, while the lines of a copied article stay together. So a line is removed
-only where more documents of the host than allowed have it, between more
-different neighbours than allowed. A document left with too little is rejected.
+counted per host. A line that more of them have than allowed is removed, unless
+it is part of an article that was copied as a whole. Navigation, notices and
+slogans, of one line or several, stand in documents that have much text of their
+own, or between ever different lines. The copies of an article share nearly all
+their text, in the same order. A document left with too little is rejected.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,6 +87,7 @@ def line_rules(
     least_words: int = 10,
     most_repeated_percent: int = 20,
     least_left_percent: int = 10,
+    least_own_percent: int = 20,
 ) -> DataFrame:
     """Counts and verdict for each row of ``docs`` (``doc_id``, ``text``, ``source``, which is the host).
 
@@ -94,7 +96,13 @@ def line_rules(
     than ``most_repeated_percent`` of them in repeated runs of five),
     ``removed_lines`` (numbers of the lines above the limits, from 0) and
     ``kept``: not failed, and left with at least ``least_left_percent`` of its
-    words. A null text has no words; null is a host
+    words.
+
+    A line is above the limits if more than ``most_documents`` documents of the
+    host have it, and either as many have at least ``least_own_percent`` of their
+    words in lines of their own, or it has more than ``most_neighbours`` different
+    pairs of neighbours. Lines of up to half ``most_documents`` documents count as
+    their own, so that copies with small changes still count as copies. A null text has no words; null is a host
     like any other. Repeated rows are returned each, and count each as a
     document. Other columns are ignored, and no rows give no rows.
     """
@@ -118,20 +126,34 @@ def line_rules(
 
     described = map_batches(docs.select("doc_id", "source", "text"), describe, schema)
     described = stored(described.withColumn("row", F.monotonically_increasing_id()), "line-rules")
-    lines = described.select("row", "source", F.explode("lines").alias("l")).select(
-        "row", F.xxhash64("source", "l.line").alias("host_line"), "l.number", "l.around", "l.words", "l.fresh"
+    lines = described.select("row", "source", "n_words", F.explode("lines").alias("l")).select(
+        "row", "n_words", F.xxhash64("source", "l.line").alias("host_line"), "l.number", "l.around", "l.words", "l.fresh"
     )
-    spread = (
+    common = (
         lines.where("fresh")
         .groupBy("host_line", "around")
         .agg(F.count("*").alias("documents"))
         .groupBy("host_line")
         .agg(F.sum("documents").alias("documents"), F.count("*").alias("neighbours"))
-        .where((F.col("documents") > most_documents) & (F.col("neighbours") > most_neighbours))
+        .where(F.col("documents") > most_documents // 2)
+    )
+    own = F.col("n_words") - F.sum("words").over(Window.partitionBy("row"))
+    shared = (
+        lines.drop("around")
+        .join(common, "host_line")
+        .withColumn("among_own", own * 100 >= F.col("n_words") * least_own_percent)
+        .where(F.col("documents") > most_documents)
+        .select("row", "host_line", "number", "words", "neighbours", (F.col("fresh") & F.col("among_own")).alias("apart"))
+    )
+    shared = stored(shared, "common-lines")
+    spread = (
+        shared.groupBy("host_line")
+        .agg(F.count_if("apart").alias("apart"), F.first("neighbours").alias("neighbours"))
+        .where((F.col("apart") > most_documents) | (F.col("neighbours") > most_neighbours))
         .select("host_line")
     )
     removed = (
-        lines.join(spread, "host_line")
+        shared.join(spread, "host_line")
         .groupBy("row")
         .agg(F.sum("words").alias("lost"), F.sort_array(F.collect_list("number")).alias("removed_lines"))
     )

@@ -84,6 +84,19 @@ def test_spread_lines_go_and_copies_stay(rows):
     assert strict[8].removed_lines is None and strict[8].kept
 
 
+def test_notices_of_several_lines_go_and_changed_copies_stay(rows):
+    notice = "all rights reserved\nby the makers\nof this site"
+    own = [" ".join(f"{chr(97 + k)}{chr(97 + j)}" for j in range(12)) for k in range(24)]
+    little = f"{notice}\n" * 12 + "few words"
+    article = [" ".join(f"{chr(97 + k)}{chr(97 + j)}x" for j in range(12)) for k in range(12)]
+    copies = ["\n".join([*article[: k % 12], own[k][:5], *article[k % 12 + 1 :]]) for k in range(24)]
+    texts = [f"{text}\n{notice}" for text in own] + [little] + copies
+    got = {r.doc_id: r for r in line_rules(rows(texts), most_repeated_percent=100).collect()}
+    assert all(got[k].removed_lines == [1, 2, 3] and got[k].kept for k in range(24))
+    assert not got[24].kept
+    assert all(got[k].removed_lines is None and got[k].kept for k in range(25, 49))
+
+
 def test_recurring_lines_stay_in_their_first_document(rows):
     lines = "user {} logged in from the office at noon today with a new red phone"
     texts = [f"own {'abcde'[k]} line\n{lines.format(k * 11)}\n\nlast" for k in range(5)] + [None, "", "last\nlast"]
