@@ -4,7 +4,9 @@ A tree of fixed depth sorts the lines: first by their number of tokens, then by
 their leading tokens, where a token with a digit counts as a variable. What
 follows is cut into fields. Lines of one leaf that agree in all fields but one
 are instances of a template with that field variable. A template found in
-enough documents is dropped from all but the first.
+enough documents is dropped from all but the first. At least half of what a
+template fixes must be constant tokens: rows of a table share their form, not
+their figures, so they are compared exactly.
 """
 
 from __future__ import annotations
@@ -21,20 +23,35 @@ def template_keys(line: Column, leading: int, fields: int) -> Column:
     """One key for each template that ``line`` is an instance of; a blank line has none.
 
     A line too short to have ``fields`` fields of two tokens is its own template.
+    A line without a template of enough constant tokens has a key of its exact tokens.
     """
     plain = F.regexp_replace(line, r"[^\s]*[0-9][^\s]*", _VARIABLE)
-    tokens = F.filter(F.split(F.when(line.rlike("[0-9]"), plain).otherwise(line), r"\s+"), lambda t: t != "")
+
+    def split(text: Column) -> Column:
+        return F.filter(F.split(text, r"\s+"), lambda t: t != "")
+
+    tokens = split(F.when(line.rlike("[0-9]"), plain).otherwise(line))
+
+    def steady(*parts: Column) -> Column:
+        fixed = F.concat(*parts)
+        return F.size(F.array_remove(fixed, _VARIABLE)) * 2 >= F.size(fixed)
 
     def keys(t: Column) -> Column:
         count = F.size(t)
         leaf = F.xxhash64(count, F.slice(t, 1, leading))
         width = F.ceil((count - leading) / fields).cast("int")
-        parts = [F.xxhash64(F.slice(t, leading + 1 + width * k, width)) for k in range(fields)]
-        open_at = [F.xxhash64(leaf, F.lit(k), *parts[:k], *parts[k + 1 :]) for k in range(fields)]
+        start = F.slice(t, 1, leading)
+        parts = [F.slice(t, leading + 1 + width * k, width) for k in range(fields)]
+        hashes = [F.xxhash64(part) for part in parts]
+        open_at = [F.xxhash64(leaf, F.lit(k), *hashes[:k], *hashes[k + 1 :]) for k in range(fields)]
+        found = [F.when(steady(start, *parts[:k], *parts[k + 1 :]), open_at[k]) for k in range(fields)]
+        exact = F.array(F.xxhash64(count, split(line)))
         return (
             F.when(count == 0, F.array().cast("array<bigint>"))
+            .when(~F.array_contains(t, _VARIABLE) & (count >= leading + 2 * fields), F.array(*open_at))
+            .when(~steady(t), exact)
             .when(count < leading + 2 * fields, F.array(F.xxhash64(count, t)))
-            .otherwise(F.array(*open_at))
+            .otherwise(F.array_compact(F.array(*found)))
         )
 
     # The tokens are bound once, so that each line is split once.

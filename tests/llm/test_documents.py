@@ -112,6 +112,12 @@ def test_a_varying_field_makes_no_new_template(rows):
     assert [r.n_dropped for r in drop_recurring_lines(rows(texts)).orderBy("doc_id").collect()] == [0, 1, 1]
 
 
+def test_rows_of_figures_stay_unless_they_are_equal(rows):
+    texts = [f"{1990 + k}\n{k} {k + 5} {k * 7}\nBerlin {k}.5 {k}.7 {k}.9\n" + " ".join(str(k + j) for j in range(14)) for k in range(4)]
+    got = drop_recurring_lines(rows([f"{text}\n1 2 3 4\npage {k} of 9 in all" for k, text in enumerate(texts)]))
+    assert [r.text for r in got.orderBy("doc_id").collect()][1:] == texts[1:]
+
+
 def test_licenses_match_plain_python(rows):
     texts = [*ODD, "Licensed under the Apache License, Version 2.0.", "the MIT-License; CC BY 4", "apache\nlicence"]
     texts.append("Permission is granted, free of charge, to any person obtaining a copy of this software and associated "
