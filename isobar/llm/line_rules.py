@@ -172,7 +172,10 @@ def line_rules(
 def apply_line_rules(docs: DataFrame) -> DataFrame:
     """The documents that ``line_rules`` keeps, without their lines above the limits.
 
-    Rows are matched by ``doc_id``; one without it can't be judged and is left out.
+    Each row meets the verdict on its own text, also where identifiers are null or shared.
     """
-    verdicts = line_rules(docs).where("kept").select("doc_id", F.col("removed_lines").alias("_removed"))
-    return take_lines_out(docs.join(verdicts.dropDuplicates(["doc_id"]), "doc_id"), "_removed").select(docs.columns)
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text"))
+    verdicts = line_rules(docs.select(key.alias("doc_id"), "source", "text")).where("kept")
+    verdicts = verdicts.select(F.col("doc_id").alias("_key"), F.col("removed_lines").alias("_removed"))
+    judged = docs.withColumn("_key", key).join(verdicts.dropDuplicates(["_key"]), "_key")
+    return take_lines_out(judged, "_removed").select(docs.columns)

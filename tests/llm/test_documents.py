@@ -84,6 +84,16 @@ def test_spread_lines_go_and_copies_stay(rows):
     assert strict[8].removed_lines is None and strict[8].kept
 
 
+def test_rows_without_an_identifier_of_their_own_are_judged_alone(spark):
+    menu = [(k, f"{' '.join(f'{chr(97 + k)}{chr(97 + j)}' for j in range(12))}\nHome", "s") for k in range(22)]
+    other = (0, "a text of its own\nwhose second line is no menu but belongs to it", "t")
+    unnamed = (None, "a text without any identifier that has more than ten words in it", None)
+    docs = spark.createDataFrame([*menu, other, unnamed, (0, "short", "s")], "doc_id long, text string, source string")
+    want = {(k, text.removesuffix("\nHome"), source) for k, text, source in [*menu, other, unnamed]}
+    got = [tuple(r) for r in apply_line_rules(docs).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_notices_of_several_lines_go_and_changed_copies_stay(rows):
     notice = "all rights reserved\nby the makers\nof this site"
     own = [" ".join(f"{chr(97 + k)}{chr(97 + j)}" for j in range(12)) for k in range(24)]
