@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.extraction import extract_text
@@ -20,6 +20,7 @@ from isobar.llm.near_duplicates import near_duplicates
 from isobar.llm.neighbours import nearest_neighbours
 from isobar.llm.packing import pack_documents
 from isobar.llm.quality_net import labelled_sample, score_quality, train
+from isobar.llm.secrets import find_secrets
 from isobar.llm.token_files import read_token_files, write_token_files
 from isobar.session import new_work_dir
 from isobar.sources.tables import read_table
@@ -92,3 +93,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, net).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each form every document has, and where; ``base_sha256`` digests those with a fixed form."""
+    found = find_secrets(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    formed = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(formed), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
