@@ -41,8 +41,12 @@ def _decoded(messages: DataFrame, payload: str, schema) -> DataFrame:
 
 
 def weather_elements(doc: Column) -> Column:
-    """``weather`` as ``array<struct<description>>``, every element kept in order."""
-    return F.transform(doc["weather"], lambda e: F.struct(_description(e).alias("description")))
+    """``weather`` as ``array<struct<description>>``, every element kept in order; one that is no object is NULL."""
+
+    def element(e: Column) -> Column:
+        return F.when(F.schema_of_variant(e).startswith("OBJECT"), F.struct(_description(e).alias("description")))
+
+    return F.transform(doc["weather"], element)
 
 
 def decode_payload(

@@ -205,7 +205,7 @@ def pivot_city_series(rows: DataFrame, cities: list[str] | None = None) -> DataF
         # As many names as the matrix has columns.
         cities = [r["city"] for r in present.select("city").distinct().collect()]
     names = city_columns(cities)
-    means = [F.max(F.when(F.col("city") == city, F.col("avg_temp_c"))).alias(name) for city, name in names.items()]
-    if not means:
+    if not names:
         return present.select("window_start").distinct().orderBy("window_start")
-    return present.groupBy("window_start").agg(*means).orderBy("window_start")
+    wide = present.groupBy("window_start").pivot("city", list(names)).agg(F.max("avg_temp_c"))
+    return wide.toDF("window_start", *names.values()).orderBy("window_start")

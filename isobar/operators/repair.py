@@ -7,6 +7,9 @@ windows they belong to are computed again from all their messages.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +21,18 @@ from isobar.operators.windows import CITY_WINDOW, avg_temp_per_window
 _KEY = ["window_start", "window_end", "city"]
 
 
-def late_city_means(messages: DataFrame, stored: DataFrame, batch: str = "batch") -> DataFrame:
+def late_city_means(
+    messages: DataFrame, watermarks: Mapping[int, datetime | None], stored: DataFrame, batch: str = "batch"
+) -> DataFrame:
     """The windows and cities with late readings, their stored and their full mean.
 
     ``messages`` is the topic log with the micro-batch that delivered each
-    message; ``stored`` the city windows the live job left. Returns
+    message, ``watermarks`` what each batch met, and ``stored`` the city windows
+    the live job left. Returns
     ``window_start, window_end, city, late_readings, was_stored,
     stored_avg_temp_c, avg_temp_c``. A NULL city is a city of its own.
     """
-    late = late_readings(messages, (CITY_WINDOW,), batch=batch, keep=("msg_time", "payload"))
+    late = late_readings(messages, watermarks, (CITY_WINDOW,), batch=batch, keep=("msg_time", "payload"))
     counts = (
         timed_readings(late, keep=("window_start", "window_end"))
         .groupBy(*_KEY)

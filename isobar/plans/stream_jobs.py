@@ -11,6 +11,8 @@ fresh folder below the shared checkpoint root when none is given.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from isobar.operators.summary import avg_temp_by_city, preview
 from isobar.schemas import CITY_WINDOW_SCHEMA, ENVELOPE_SCHEMA, EVENT_WINDOW_SCHEMA, OBSERVATION_SCHEMA
 from isobar.session import job_dir, materialize, use_utc
 from isobar.sources.archive import read_day_archive
-from isobar.sources.store import CorrectedStore, TableStore
+from isobar.sources.store import TableStore
 from isobar.sources.summary import overwrite_summary, read_summary, scan_parquet
 from isobar.sources.tables import MESSAGES, read_messages
 from isobar.sources.topic import FileTopic, Topic, read_topic_stream
@@ -88,13 +90,16 @@ def land_and_analyze(spark: SparkSession, topic: Topic, lake: str, checkpoint: s
     return analyze_landed(spark, lake, summary_path)
 
 
-def repair_city_means(messages: DataFrame, store: CorrectedStore) -> DataFrame:
+def repair_city_means(
+    messages: DataFrame, watermarks: Mapping[int, datetime | None], store: TableStore
+) -> DataFrame:
     """Correct the stored means that lost late readings; returns the report of ``late_city_means``.
 
-    ``messages`` is the topic log with the ``batch`` that delivered each message.
+    ``messages`` is the topic log with the ``batch`` that delivered each message,
+    and ``watermarks`` the watermark each batch met.
     A repair that runs again finds the means corrected and changes nothing.
     """
-    report = materialize(late_city_means(messages, store.read(messages.sparkSession)))
+    report = materialize(late_city_means(messages, watermarks, store.read(messages.sparkSession)))
     store.correct(means_to_correct(report))
     return report
 

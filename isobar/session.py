@@ -67,6 +67,17 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a folder of its own below the shared root and read it from there.
+
+    For large intermediate tables with more than one reader: each reads only the
+    columns it needs. The folder stays, since the returned rows are read lazily.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str, at: str | None) -> str:
     """Where ``job`` keeps its tables and checkpoints: below ``at``, where the next run
     continues, or in a new folder when ``at`` is None."""

@@ -71,6 +71,12 @@ def split_predicates(
     return preds
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True for a file or folder that Spark's file systems can see."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 @dataclass
 class TableStore:
     """A serving table kept as a Parquet folder at ``path``.
@@ -78,6 +84,11 @@ class TableStore:
     A stateful stream hands closed windows over in as many partitions as it
     shuffles to. Appends are rebalanced, so the size of a batch sets the number
     of its files, and the stateful stage upstream keeps its full parallelism.
+
+    Corrections are appended to a folder of their own with a growing revision, so
+    nothing that is being read is rewritten. Every read takes a key's latest
+    correction in place of its stored row, and adds the corrections of keys that
+    were never stored.
     """
 
     path: str
@@ -94,14 +105,45 @@ class TableStore:
         ``split`` is for databases: Spark already reads a Parquet folder in parallel.
         """
         if not self.exists(spark):
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.path)
+            stored = spark.createDataFrame([], self.schema)
+        else:
+            stored = spark.read.schema(self.schema).parquet(self.path)
+        if not path_exists(spark, self.corrections_path):
+            return stored
+        if not self.key:
+            raise ValueError(f"{self.path} has corrections; name its key to read them")
+        row = F.struct(*self.schema.fieldNames())
+        revised = self._corrections(spark).groupBy(*self.key).agg(F.max_by(row, "revision").alias("row"))
+        latest = revised.select("row.*")
+        left, names = _null_safe_keys(stored, self.key)
+        right, _ = _null_safe_keys(latest, self.key)
+        kept = left.join(right.select(*names), names, "left_anti").select(*self.schema.fieldNames())
+        return kept.unionByName(latest)
+
+    @property
+    def corrections_path(self) -> str:
+        """Where the corrections are, beside the table."""
+        return f"{self.path}-corrections"
+
+    def _corrections(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("revision", T.LongType())])
+        return spark.read.schema(schema).parquet(self.corrections_path)
+
+    def correct(self, rows: DataFrame) -> None:
+        """Replace the stored rows that have the keys of ``rows``, or add them; no rows write nothing."""
+        if not self.key:
+            raise ValueError("only a table with a key can be corrected")
+        if rows.isEmpty():
+            return
+        spark, last = rows.sparkSession, None
+        if path_exists(spark, self.corrections_path):
+            last = self._corrections(spark).agg(F.max("revision")).first()[0]
+        revised = rows.select(*self.schema.fieldNames(), F.lit((last or 0) + 1).cast("long").alias("revision"))
+        revised.hint("rebalance").write.mode("append").parquet(self.corrections_path)
 
     def exists(self, spark: SparkSession) -> bool:
         """True once anything has been appended."""
-        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
+        return path_exists(spark, self.path)
 
     def append(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Append ``batch``; with a key, skip the rows whose key is already stored."""
@@ -174,39 +216,4 @@ class JdbcStore:
         return lambda df, batch_id: self.append(df, batch_id)
 
 
-@dataclass
-class CorrectedStore:
-    """A keyed serving table with its corrections kept beside it.
-
-    Corrections are appended with a growing revision, so nothing that is being
-    read is rewritten. A read takes each key's latest correction in place of its
-    stored row, and adds the corrections of keys that were never stored.
-    """
-
-    base: TableStore
-    corrections_path: str
-
-    def _corrections(self) -> TableStore:
-        schema = T.StructType([*self.base.schema.fields, T.StructField("revision", T.LongType())])
-        return TableStore(self.corrections_path, schema)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every stored row with its corrections applied."""
-        columns = self.base.schema.fieldNames()
-        row = F.struct(*columns)
-        revised = self._corrections().read(spark).groupBy(*self.base.key).agg(F.max_by(row, "revision").alias("row"))
-        latest = revised.select("row.*")
-        left, names = _null_safe_keys(self.base.read(spark), self.base.key)
-        right, _ = _null_safe_keys(latest, self.base.key)
-        return left.join(right.select(*names), names, "left_anti").select(*columns).unionByName(latest)
-
-    def correct(self, rows: DataFrame) -> None:
-        """Replace the stored rows that have the keys of ``rows``, or add them; no rows write nothing."""
-        if rows.isEmpty():
-            return
-        store = self._corrections()
-        last = store.read(rows.sparkSession).agg(F.max("revision")).first()[0] or 0
-        store.append(rows.withColumn("revision", F.lit(last + 1).cast("long")))
-
-
 Store = TableStore | JdbcStore

@@ -15,6 +15,7 @@ state store provider, a session setting.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -80,6 +81,19 @@ def start_city_means(
     return _start(avg_temp_per_window(readings, size), store, checkpoint, name, trigger)
 
 
+def met_watermarks(query: StreamingQuery) -> list[datetime | None]:
+    """The watermark that each recent micro-batch with input met, oldest first; None before there was one.
+
+    Spark keeps the reports of the last batches only (``spark.sql.streaming.numRecentProgressUpdates``).
+    """
+    met = []
+    for report in query.recentProgress:
+        if report["numInputRows"]:
+            mark = datetime.fromisoformat(report["eventTime"].get("watermark", "1970-01-01T00:00:00Z"))
+            met.append(mark if mark.timestamp() > 0 else None)
+    return met
+
+
 @dataclass
 class WindowJob:
     """The two live queries of one window job."""

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from isobar.operators.climate import city_day_climate, unlisted_messages
+from isobar.operators.climate import city_day_climate, identified_readings, unlisted_messages
 from isobar.operators.decode import timed_readings
 from isobar.operators.late import late_readings
 from isobar.operators.responses import fetch_errors, poll_health
@@ -16,7 +16,7 @@ from isobar.operators.serving import latest_city_windows
 from isobar.operators.windows import avg_temp_per_window
 from isobar.plans import archive_jobs, stream_jobs
 from isobar.schemas import CITY_WINDOW_SCHEMA
-from isobar.sources.store import CorrectedStore, TableStore
+from isobar.sources.store import TableStore
 from isobar.sources.tables import read_cities, read_messages, read_responses
 from tests.helpers import as_double, assert_same_rows, load_object, member, spark_rows
 
@@ -35,6 +35,7 @@ def _messages(spark, rows):
 
 
 # The first batch sets the watermark to T0 + 8 minutes, where the window of the reading at 470 s ends.
+MARKS = {1: None, 2: T0 + timedelta(minutes=8)}
 ROWS = [
     (1, 0, "A", 10.0), (1, 600, "A", 11.0), (1, 5, "B", 1.0),
     (2, 30, "A", 20.0), (2, 31, None, 5.0), (2, 900, "B", 2.0), (2, 470, "A", 3.0), (2, 40, "B", None),
@@ -42,20 +43,19 @@ ROWS = [
 
 
 def test_only_earlier_batches_make_a_reading_late(spark):
-    late = late_readings(_messages(spark, ROWS), ("1 minute",))
+    late = late_readings(_messages(spark, ROWS), MARKS, ("1 minute",))
     assert sorted(r["topic_offset"] for r in late.collect()) == [3, 4, 6, 7]
     one_batch = _messages(spark, [(1, *r[1:]) for r in ROWS])
-    assert late_readings(one_batch).count() == 0
+    assert late_readings(one_batch, MARKS).count() == 0
 
 
 def test_repair_replaces_and_adds_means_once(spark, scratch):
     messages = _messages(spark, ROWS)
     full = avg_temp_per_window(timed_readings(messages))
     seen = messages.where(~F.col("topic_offset").isin(3, 4, 6, 7))
-    base = TableStore(f"{scratch}/store", CITY_WINDOW_SCHEMA, key=("window_start", "city"))
-    base.append(avg_temp_per_window(timed_readings(seen)))
-    store = CorrectedStore(base, f"{scratch}/corrections")
-    report = spark_rows(stream_jobs.repair_city_means(messages, store))
+    store = TableStore(f"{scratch}/store", CITY_WINDOW_SCHEMA, key=("window_start", "city"))
+    store.append(avg_temp_per_window(timed_readings(seen)))
+    report = spark_rows(stream_jobs.repair_city_means(messages, MARKS, store))
     end, closing = T0 + timedelta(minutes=1), T0 + timedelta(minutes=7)
     assert_same_rows(
         report,
@@ -67,9 +67,9 @@ def test_repair_replaces_and_adds_means_once(spark, scratch):
         ],
     )
     assert_same_rows(spark_rows(store.read(spark)), spark_rows(full))
-    files = len(spark.read.parquet(f"{scratch}/corrections").inputFiles())
-    stream_jobs.repair_city_means(messages, store)
-    assert len(spark.read.parquet(f"{scratch}/corrections").inputFiles()) == files
+    files = len(spark.read.parquet(store.corrections_path).inputFiles())
+    stream_jobs.repair_city_means(messages, MARKS, store)
+    assert len(spark.read.parquet(store.corrections_path).inputFiles()) == files
     assert_same_rows(spark_rows(store.read(spark)), spark_rows(full))
 
 
@@ -90,8 +90,9 @@ def test_climate_matches_a_plain_count(spark, odd):
         known = [t for t in temps if t is not None]
         stats = (sum(known) / len(known), min(known), max(known)) if known else (None, None, None)
         expected.append((city_id, day, *names[city_id], len(temps), *stats))
-    assert_same_rows(spark_rows(city_day_climate(messages, cities)), expected)
-    assert unlisted_messages(messages, cities).count() == unlisted
+    readings = identified_readings(messages)
+    assert_same_rows(spark_rows(city_day_climate(readings, cities)), expected)
+    assert unlisted_messages(messages, readings, cities).count() == unlisted
 
 
 def test_poll_health_adds_up(spark, odd):

@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from isobar.functions.time import tumbling_bounds
 from isobar.operators import responses as ops
 from isobar.operators.late import late_readings
 from isobar.plans import archive_jobs, reference_sql as sql, response_jobs, stream_jobs
-from isobar.schemas import CITY_WINDOW_SCHEMA, RESPONSE_SCHEMA
+from isobar.schemas import CITY_WINDOW_SCHEMA, EVENT_WINDOW_SCHEMA, RESPONSE_SCHEMA
 from isobar.sources.store import TableStore, split_predicates
+from isobar.sources.topic import FileTopic
+from isobar.streaming.live import live_readings, met_watermarks, start_event_counts
 from tests.helpers import as_double, as_int, as_text, assert_same_rows, duck, load_object, member, spark_rows
 
 GOOD = (
@@ -191,7 +194,7 @@ def test_split_reads_cover_every_row_once(spark, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_late_readings_match_brute_force(spark, data_root, folder):
+def test_late_readings_match_brute_force(spark, data_root, folder, scratch):
     path = f"{data_root}/{folder}"
     table = pq.read_table(f"{path}/weather_messages.parquet", columns=["topic_partition", "topic_offset", "msg_time"]).to_pylist()
     # Four made-up micro-batches that mix the offsets.
@@ -209,8 +212,22 @@ def test_late_readings_match_brute_force(spark, data_root, folder):
                         expected.append((m["topic_partition"], m["topic_offset"], label))
         newest = max([*times, *([newest] if newest else [])], default=None)
     messages = spark.read.parquet(f"{path}/weather_messages.parquet").withColumn("batch", F.col("topic_offset") % 4)
-    got = [(r[0], r[1], r[3]) for r in late_readings(messages).collect()]
-    assert_same_rows(got, expected)
+    # The watermarks are those that a live job reports while it reads these batches.
+    store, marks = TableStore(f"{scratch}/events", EVENT_WINDOW_SCHEMA), {}
+    for batch in range(4):
+        messages.where(F.col("batch") == batch).drop("batch").write.parquet(f"{scratch}/topic/{batch}")
+        readings = live_readings(spark, FileTopic(f"{scratch}/topic/*"), "earliest")
+        query = start_event_counts(readings, store, f"{scratch}/checkpoint", trigger={"availableNow": True})
+        query.awaitTermination()
+        (marks[batch],) = met_watermarks(query)
+    late = late_readings(messages, marks)
+    assert_same_rows([(r[0], r[1], r[3]) for r in late.collect()], expected)
+    # What the job stored and what was late are all readings of the closed windows.
+    last = store.read(spark).agg(F.max("window_end")).first()[0]
+    dropped = late.where((F.col("window_size") == "10 seconds") & (F.col("window_end") <= last)).count()
+    counted = store.read(spark).agg(F.coalesce(F.sum("events"), F.lit(0))).first()[0]
+    start, _ = tumbling_bounds(F.col("msg_time"), "10 seconds")
+    assert counted + dropped == messages.where(start < last).count()
 
 
 def test_fetch_function_from_a_driver_only_module(spark, tmp_path, monkeypatch):
