@@ -3,10 +3,15 @@
 A tokenizer treats the text on both sides of a single space between two other
 characters apart from each other, so a text's ids are those of its words, each
 taken with the space before it, one after another.
+
+Inside a word, the tokenizer's own pattern cuts pieces that it encodes apart. For
+words of common characters the cut is made here, so that only pieces never met
+before are encoded, such as the ``word`` of ``(word),``.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -17,9 +22,36 @@ from itertools import chain, filterfalse
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 _DOUBLE_BLANK = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: How byte-level tokenizers cut a text unless their file says otherwise.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Characters that no normalizer joins with others: ASCII, western letters, dashes and quotes.
+_PLAIN = "!-~À-ÿ\u2010-\u2027"
+#: Byte-level vocabularies write a byte as its Latin-1 letter, if that can be seen, else as one from 256 on.
+_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _SEEN)}
+
+
+def piece_pattern(config: dict) -> str | None:
+    """The pattern whose matches a tokenizer encodes apart, from its file; None if it works in another way."""
+    steps = config["pre_tokenizer"] or {}
+    steps = steps.get("pretokenizers", [steps])
+    if steps[-1].get("type") != "ByteLevel" or steps[-1]["add_prefix_space"]:
+        return None
+    if len(steps) == 1 and steps[0]["use_regex"]:
+        return _BYTE_LEVEL
+    split = steps[0]
+    if len(steps) == 2 and not steps[1]["use_regex"] and (split["type"], split["behavior"], split["invert"]) == ("Split", "Removed", True):
+        return split["pattern"].get("Regex")
+    return None
+
+
+def _normalizers(config: dict) -> set[str]:
+    found = config["normalizer"] or {"normalizers": []}
+    return {step["type"] for step in found.get("normalizers", [found])}
 
 
 class WordEncoder:
@@ -37,18 +69,31 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         if hasattr(self.tokenizer.model, "_resize_cache"):
             self.tokenizer.model._resize_cache(0)
+        self.model = self.tokenizer.model
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            config = json.load(file)
+        pattern, changes = piece_pattern(config), _normalizers(config)
+        # These leave the words of ``is_plain`` as they are, but for their case.
+        self.cut = regex.compile(pattern).findall if pattern and changes <= {"NFC", "Replace", "Lowercase"} else None
+        self.lower = "Lowercase" in changes
+        marks = re.escape("".join({token["content"][0] for token in config["added_tokens"]}))
+        self.is_plain = re.compile(rf" ?(?:{f'(?![{marks}])' if marks else ''}[{_PLAIN}])+").fullmatch
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null has none."""
         split = [self._pieces(text or "") for text in texts]
         if len(self.known) > self.most_words // 2:
-            self.known, self.older = {}, self.known
+            self.known, self.older, self.pieces = {}, self.known, {}
         new = dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(split)))
         self.known.update((word, self.older[word]) for word in new if word in self.older)
         new = [word for word in new if word not in self.known]
+        if self.cut:
+            self.known.update((word, self._plain_ids(word)) for word in new if self.is_plain(word))
+            new = [word for word in new if word not in self.known]
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
             spelled = [word[1:] if word[:1] == " " else " " + word for word in part]
@@ -56,6 +101,15 @@ class WordEncoder:
             self.known.update(zip(part, (array("I", x.ids).tobytes() for x in found)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
+    def _plain_ids(self, word: str) -> bytes:
+        spelled = word[1:] if word[0] == " " else " " + word
+        found = self.cut(spelled.lower() if self.lower else spelled)
+        for piece in found:
+            if piece not in self.pieces:
+                tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS))
+                self.pieces[piece] = array("I", [token.id for token in tokens]).tobytes()
+        return b"".join([self.pieces[piece] for piece in found])
+
     @staticmethod
     def _pieces(text: str) -> list[str]:
         """The words of a text. The first, before which no space belongs, gets one as a mark; no other begins with any."""

@@ -32,7 +32,7 @@ def test_word_by_word_ids_are_those_of_the_text(tokenizer, name):
     encoder, plain = WordEncoder(tokenizer(name), most_words=50), Tokenizer.from_file(tokenizer(name))
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(st.sampled_from("ab'sΣé́   \n\t\r.,!1é𝒳|\x1c\x85")))
+    @given(st.lists(st.sampled_from([*"abT'sΣé\u0301ÀßÑ÷   \n\t\r.,!12—’𝒳|<\x1c\x85\x7f", "'LL", "Word", "größe", "<|endoftext|>"])).map("".join))
     def check(text):
         want = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
