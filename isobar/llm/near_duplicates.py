@@ -28,8 +28,9 @@ from isobar.llm.components import connected_components
 from isobar.llm.storage import map_batches, stored, struct
 from isobar.llm.words import LOWER, U64, Texts, hash_runs, hash_spans, mix, slices
 
-#: Slices beyond those that can differ, so that some equal slice also holds a shingle.
+#: Slices beyond those that can differ, so that some equal slice also holds a shingle: some, and a share of the size.
 _SPARE = 2
+_SPARE_PERCENT = 3
 _GROUP = 32
 
 
@@ -69,14 +70,16 @@ def slice_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.searchsorted(classes, len(tokens), side="right")) - 1
     sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(tokens), dtype=U64)])
     for larger in (own, own + 1):
-        differing = 2 * (int(classes[larger + 1]) - 1) * (100 - percent) // (100 + percent)
-        count = differing + 1 + _SPARE
+        largest = int(classes[larger + 1]) - 1
+        spare = _SPARE + largest * _SPARE_PERCENT // 100
+        count = 2 * largest * (100 - percent) // (100 + percent) + 1 + spare
         edges = np.arange(1, count, dtype=U64) * U64((1 << 64) // count)
         edges = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
         names = mix(np.arange(count, dtype=U64) + U64(larger << 40))
         made = mix(sums[edges[1:]] - sums[edges[:-1]] + names)
         filled = edges[1:] > edges[:-1]
-        keys.append(made[filled] if count - filled.sum() <= _SPARE else made)
+        # Empty slices are equal in unrelated sets; they are needed only where more are empty than spare.
+        keys.append(made[filled] if count - filled.sum() <= spare else made)
     return np.concatenate(keys)
 
 
@@ -120,7 +123,6 @@ def near_duplicates(
     docs: DataFrame,
     words: int = 5,
     percent: int = 80,
-    shingles_per_key: int | None = None,
     part_shingles: int = 250_000,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
@@ -129,13 +131,8 @@ def near_duplicates(
     ``words``-word shingles is at least ``percent`` hundredths;
     ``component_id`` is the smallest ``doc_id`` that links reach. A null or
     blank text has no shingles and is linked with nothing. Repeated rows are
-    returned each. Other columns are ignored, and no rows give no rows.
-
-    By default no link is lost. At low similarities slices are short, and
-    documents that share no more than a phrase may agree in one, which makes
-    blocks large. ``shingles_per_key`` then asks two sets to agree in more slices
-    than one for that many shingles. Sets with a similarity of 0.8 agree in one
-    for each 11 shingles on average, so that 60 loses next to no link.
+    returned each. Other columns are ignored, and no rows give no rows. No link
+    is lost.
     """
     key = docs.schema["doc_id"].dataType
     docs = docs.select("doc_id", "text")
@@ -165,14 +162,10 @@ def near_duplicates(
     # Every set hangs on the smallest of those that share a key with it.
     keyed = described.select("set", F.explode("keys").alias("key"))
     pairs = keyed.selectExpr("set as a", "min(set) over (partition by key) as b").where("a <> b")
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("agreeing"))
     sets = described.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
-    if shingles_per_key:
-        sized = pairs.join(sets.select(F.col("set").alias("a"), "n_shingles"), "a")
-        pairs = sized.where(F.col("agreeing") > F.floor(F.col("n_shingles") / shingles_per_key))
-    block_of = connected_components(pairs.select("a", "b"))
+    block_of = connected_components(pairs)
     blocks = block_of.union(block_of.select("root", "root").distinct()).toDF("set", "block")
     members = sets.join(blocks, "set")
     totals = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / part_shingles).cast("int").alias("parts"))

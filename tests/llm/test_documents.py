@@ -14,7 +14,7 @@ from isobar.llm.licenses import PHRASES, scan_licenses
 from isobar.llm.line_rules import apply_line_rules, line_rules
 from isobar.llm.line_templates import drop_recurring_lines
 from isobar.llm.mixing import mix_sources
-from isobar.llm.near_duplicates import near_duplicates
+from isobar.llm.near_duplicates import near_duplicates, slice_keys
 from isobar.llm.quality_net import score_quality, train
 
 from .conftest import ODD
@@ -179,3 +179,16 @@ def test_quality_is_learned_and_scored(rows):
 @pytest.mark.parametrize("operator", [line_rules, drop_recurring_lines, near_duplicates, mix_sources, scan_licenses])
 def test_no_rows_give_no_rows(rows, operator):
     assert operator(rows(["x"]).where("doc_id < 0")).count() == 0
+
+
+def test_long_unrelated_texts_share_no_slice_and_near_ones_do():
+    draw = np.random.default_rng(6)
+    for percent in (80, 90):
+        sets = [np.unique(draw.integers(0, 1 << 64, 5000, np.uint64)) for _ in range(40)]
+        keys = [set(slice_keys(s, percent).tolist()) for s in sets]
+        assert not any(a & b for k, a in enumerate(keys) for b in keys[:k])
+        for s in sets:
+            # As many shingles are replaced as two linked sets can differ in.
+            changed = len(s) * (100 - percent) // (100 + percent)
+            near = np.unique(np.concatenate([draw.permutation(s)[changed:], draw.integers(0, 1 << 64, changed, np.uint64)]))
+            assert set(slice_keys(s, percent).tolist()) & set(slice_keys(near, percent).tolist())
