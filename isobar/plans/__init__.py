@@ -1,6 +1,6 @@
 """Named jobs over a folder of recorded tables, each a function of ``(spark, data_dir)``."""
 
-from isobar.plans import archive_jobs, response_jobs, serving_jobs, stream_jobs, topic_jobs
+from isobar.plans import archive_jobs, monitoring_jobs, response_jobs, serving_jobs, stream_jobs, topic_jobs
 
 JOBS = {
     "flatten_observations": topic_jobs.flatten_observations,
@@ -24,9 +24,14 @@ JOBS = {
     "publish_accepted_responses": response_jobs.publish_accepted_responses,
     "responses_to_latest_means": response_jobs.responses_to_latest_means,
     "city_poll_health": response_jobs.city_poll_health,
+    "temperature_percentiles": topic_jobs.temperature_percentiles,
+    "city_outages": monitoring_jobs.city_outages,
+    "live_means_without_replays": monitoring_jobs.live_means_without_replays,
+    "response_delivery_audit": monitoring_jobs.response_delivery_audit,
     "read_archive_objects": archive_jobs.read_archive_objects,
     "archive_day_mismatch": archive_jobs.archive_day_mismatch,
     "compact_archive_objects": archive_jobs.compact_archive_objects,
+    "archive_source_audit": archive_jobs.archive_source_audit,
     "archive_city_means": archive_jobs.archive_city_means,
     "list_cities": serving_jobs.list_cities,
     "dashboard_kpis": serving_jobs.dashboard_kpis,

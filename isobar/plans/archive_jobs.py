@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.functions.time import parse_iso_instant
+from isobar.operators.asof import with_latest_event
+from isobar.operators.decode import flatten_observations
 from isobar.operators.summary import avg_temp_by_city
 from isobar.schemas import ARCHIVE_TABLE_SCHEMA
-from isobar.session import job_dir, use_utc
+from isobar.session import job_dir, use_utc, written_once
 from isobar.sources.archive import read_archive_objects as decode_objects
 from isobar.sources.archive import read_day_archive, write_day_archive
 from isobar.sources.summary import overwrite_summary, read_summary
-from isobar.sources.tables import read_archive_object_table
+from isobar.sources.tables import read_archive_object_table, read_messages
 
 
 def read_archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +67,25 @@ def archive_city_means(spark: SparkSession, data_dir: str, at: str | None = None
     path = f"{job_dir(spark, 'archive-summary', at)}/avg_temp_by_city"
     overwrite_summary(avg_temp_by_city(records), path)
     return read_summary(spark, path)
+
+
+def archive_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived record beside its city's latest message before it, and how far their temperatures differ."""
+    use_utc(spark)
+    recorded_at = parse_iso_instant(F.col("event_time")).alias("recorded_at")
+    records = decode_objects(read_archive_object_table(spark, data_dir))
+    records = written_once(records.select("object_name", "city", "country", recorded_at, "temperature_c"), "archive-records")
+    position = ("msg_time", "topic_partition", "topic_offset")
+    sent = flatten_observations(read_messages(spark, data_dir), keep=position)
+    # A record without a city has no source.
+    sent = sent.select(*position, "city", "country", "temperature_c").where("city is not null")
+    found = with_latest_event(records, written_once(sent, "observations"), ("city", "country"), "recorded_at", position)
+    return found.select(
+        "object_name",
+        "city",
+        "recorded_at",
+        "temperature_c",
+        F.col("source.msg_time").alias("source_time"),
+        F.col("source.temperature_c").alias("source_temperature_c"),
+        (F.col("temperature_c") - F.col("source.temperature_c")).alias("difference_c"),
+    )

@@ -99,6 +99,26 @@ CITY_WINDOW_SCHEMA = T.StructType(
     ]
 )
 
+COUNTED_CITY_WINDOW_SCHEMA = T.StructType(
+    [
+        *CITY_WINDOW_SCHEMA.fields[:3],
+        T.StructField("messages", T.LongType()),
+        T.StructField("avg_temp_c", T.DoubleType()),
+    ]
+)
+
+# An accepted response and the message that followed it.
+DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("city_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("topic_offset", T.LongType()),
+        T.StructField("msg_time", T.TimestampType()),
+    ]
+)
+
 RESPONSE_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
