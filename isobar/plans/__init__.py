@@ -24,6 +24,7 @@ JOBS = {
     "publish_accepted_responses": response_jobs.publish_accepted_responses,
     "responses_to_latest_means": response_jobs.responses_to_latest_means,
     "city_poll_health": response_jobs.city_poll_health,
+    "neighbour_temperature_check": topic_jobs.neighbour_temperature_check,
     "temperature_percentiles": topic_jobs.temperature_percentiles,
     "city_outages": monitoring_jobs.city_outages,
     "live_means_without_replays": monitoring_jobs.live_means_without_replays,

@@ -17,8 +17,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators.decode import flatten_observations
+from isobar.operators.decode import flatten_observations, timed_readings
 from isobar.operators.repair import late_city_means, means_to_correct
+from isobar.operators.rollups import add_readings
 from isobar.operators.summary import avg_temp_by_city, preview
 from isobar.schemas import CITY_WINDOW_SCHEMA, ENVELOPE_SCHEMA, EVENT_WINDOW_SCHEMA, OBSERVATION_SCHEMA
 from isobar.session import job_dir, materialize, use_utc
@@ -27,6 +28,7 @@ from isobar.sources.store import TableStore
 from isobar.sources.summary import overwrite_summary, read_summary, scan_parquet
 from isobar.sources.tables import MESSAGES, read_messages
 from isobar.sources.topic import FileTopic, Topic, read_topic_stream
+from isobar.sources.versions import VersionedTable
 from isobar.streaming.lake import AVAILABLE_NOW, archive_observations, land_observations
 from isobar.streaming.live import live_readings, start_city_means, start_event_counts, start_window_job
 
@@ -104,6 +106,13 @@ def repair_city_means(
     return report
 
 
+def update_rollups(spark: SparkSession, topic: Topic, table: VersionedTable, checkpoint: str) -> None:
+    """Add what is new in ``topic`` to the rollups; run again at the same places, it continues from the checkpoint."""
+    readings = timed_readings(read_topic_stream(spark, topic, EARLIEST))
+    writer = readings.writeStream.foreachBatch(lambda batch, number: add_readings(table, batch, number))
+    writer.option("checkpointLocation", checkpoint).trigger(**AVAILABLE_NOW).start().awaitTermination()
+
+
 def analyze_landed_observations(spark: SparkSession, data_dir: str, at: str | None = None) -> DataFrame:
     """Land the topic, then run the analysis job over the lake."""
     use_utc(spark)
