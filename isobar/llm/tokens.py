@@ -1,8 +1,9 @@
 """Token ids of whole texts from a tokenizer file, with the ids of words seen before kept.
 
-A tokenizer treats the text on both sides of a single space between two other
+A tokenizer treats the text on both sides of a single blank between two other
 characters apart from each other, so a text's ids are those of its words, each
-taken with the space before it, one after another.
+taken with the blank before it, one after another. Where the tokenizer drops all
+blanks, the words are taken alone.
 
 Inside a word, the tokenizer's own pattern cuts pieces that it encodes apart. For
 words of common characters the cut is made here, so that only pieces never met
@@ -17,7 +18,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, filterfalse
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ import pyarrow.compute as pc
 import regex
 
 _DOUBLE_BLANK = re.compile(r"\s\s")
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
+#: White space for Python, but not for tokenizers.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 #: How byte-level tokenizers cut a text unless their file says otherwise.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters that no normalizer joins with others: ASCII, western letters, dashes and quotes.
@@ -80,29 +83,37 @@ class WordEncoder:
         # These leave the words of ``is_plain`` as they are, but for their case.
         self.cut = regex.compile(pattern).findall if pattern and changes <= {"NFC", "Replace", "Lowercase"} else None
         self.lower = "Lowercase" in changes
+        self.drops_blanks = bool(self.cut) and not self.cut(" \n\t ")
         marks = re.escape("".join({token["content"][0] for token in config["added_tokens"]}))
-        self.is_plain = re.compile(rf" ?(?:{f'(?![{marks}])' if marks else ''}[{_PLAIN}])+").fullmatch
+        self.is_plain = re.compile(rf"[ \n]?(?:{f'(?![{marks}])' if marks else ''}[{_PLAIN}])+").fullmatch
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null has none."""
         split = [self._pieces(text or "") for text in texts]
         if len(self.known) > self.most_words // 2:
             self.known, self.older, self.pieces = {}, self.known, {}
-        new = dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(split)))
+        words = list(chain.from_iterable(split))
+        found = list(map(self.known.get, words))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        self._learn(list(dict.fromkeys([words[k] for k in missing])))
+        for k in missing:
+            found[k] = self.known[words[k]]
+        ends = list(accumulate(map(len, split), initial=0))
+        return [b"".join(found[a:b]) for a, b in pairwise(ends)]
+
+    def _learn(self, new: list[str]) -> None:
         self.known.update((word, self.older[word]) for word in new if word in self.older)
-        new = [word for word in new if word not in self.known]
         if self.cut:
-            self.known.update((word, self._plain_ids(word)) for word in new if self.is_plain(word))
-            new = [word for word in new if word not in self.known]
+            plain = (word for word in new if word not in self.known and self.is_plain(word))
+            self.known.update([(word, self._plain_ids(word)) for word in plain])
+        new = [word for word in new if word not in self.known]
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
-            spelled = [word[1:] if word[:1] == " " else " " + word for word in part]
-            found = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast([self._spelled(word) for word in part], add_special_tokens=False)
             self.known.update(zip(part, (array("I", x.ids).tobytes() for x in found)))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def _plain_ids(self, word: str) -> bytes:
-        spelled = word[1:] if word[0] == " " else " " + word
+        spelled = self._spelled(word)
         found = self.cut(spelled.lower() if self.lower else spelled)
         for piece in found:
             if piece not in self.pieces:
@@ -111,13 +122,22 @@ class WordEncoder:
         return b"".join([self.pieces[piece] for piece in found])
 
     @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """The words of a text. The first, before which no space belongs, gets one as a mark; no other begins with any."""
-        # A run of blanks is encoded as a whole: only lone spaces part the text.
+    def _spelled(word: str) -> str:
+        """The text that a word of ``_pieces`` stands for."""
+        return word[1:] if word[:1] == " " else word if word[:1] == "\n" else " " + word
+
+    def _pieces(self, text: str) -> list[str]:
+        """The words of a text, a single line end before a word included.
+
+        The first, before which no space belongs, gets one as a mark; no other begins with any.
+        """
+        if self.drops_blanks and not _SEPARATORS.search(text):
+            return text.split()
+        # A run of blanks is encoded as a whole: only lone ones part the text.
         if text[:1].isspace() or text[-1:].isspace() or _DOUBLE_BLANK.search(text):
             words = _SINGLE_SPACE.split(text)
         else:
-            words = text.split(" ")
+            words = text.replace("\n", " \n").split(" ")
         words[0] = " " + words[0]
         return words
 
