@@ -49,6 +49,16 @@ NOTICES = {
     "associated documentation files to deal in the software without restriction",
 }
 
+#: Words that tell a notice from those of other versions and licenses: no match is without them.
+TELLING = {
+    "apache-2.0": "apache 2",
+    "apache-2.0-header": "apache 2",
+    "cc-by-nc-4.0": "cc by nc 4",
+    "cc-by-sa": "commons sharealike",
+    "gpl-3.0": "general 3",
+    "mit-notice": "mit",
+}
+
 
 def _hashes(words: list[str]) -> np.ndarray:
     (_, texts), = slices(pa.array([" ".join(words)]))
@@ -56,8 +66,8 @@ def _hashes(words: list[str]) -> np.ndarray:
     return hash_spans(texts.data, starts, ends)
 
 
-def _best_run(places: np.ndarray, tokens: np.ndarray, length: int) -> int:
-    """The most different ``tokens`` whose ``places`` lie within ``length`` words."""
+def _best_run(places: np.ndarray, tokens: np.ndarray, length: int, telling: set[int]) -> int:
+    """The most different ``tokens``, all of ``telling`` among them, whose ``places`` lie within ``length`` words."""
     best, start, inside = 0, 0, {}
     for place, token in zip(places.tolist(), tokens.tolist()):
         inside[token] = inside.get(token, 0) + 1
@@ -67,7 +77,8 @@ def _best_run(places: np.ndarray, tokens: np.ndarray, length: int) -> int:
             if not inside[gone]:
                 del inside[gone]
             start += 1
-        best = max(best, len(inside))
+        if len(inside) > best and telling <= inside.keys():
+            best = len(inside)
     return best
 
 
@@ -75,6 +86,7 @@ def scan_licenses(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
     notices: dict[str, str] = NOTICES,
+    telling: dict[str, str] = TELLING,
     percent: int = 85,
     spread_percent: int = 125,
 ) -> DataFrame:
@@ -84,7 +96,8 @@ def scan_licenses(
     ``base`` columns tell where ``phrases`` stand: how many places, and their
     smallest and largest first word, from 0. ``labels`` adds each of ``notices``
     of which some run of words, at most ``spread_percent`` hundredths of the
-    notice's length, holds ``percent`` hundredths of the words. ``score`` is the
+    notice's length, holds ``percent`` hundredths of the words and all those that
+    ``telling`` lists for the notice. ``score`` is the
     largest share that such a run holds, 1 with a phrase, and 0 where nothing is
     found. Null and empty texts have no words; repeated rows are returned each,
     and other columns are ignored.
@@ -116,7 +129,8 @@ def scan_licenses(
         tokens = np.array(sorted({wanted.index(w) for w in notice.split()}, key=lambda w: (frequency.get(w, 0), w)))
         need = -(-len(tokens) * percent // 100)
         length = max(len(notice.split()) * spread_percent // 100, 1)
-        templates.append((label, tokens, tokens[: len(tokens) - need + 1], need, length))
+        must = {wanted.index(w) for w in telling.get(label, "").split()}
+        templates.append((label, tokens, tokens[: len(tokens) - need + 1], need, length, must))
     spelled = [(_hashes(phrase.split()), label) for phrase, label in phrases.items()]
 
     schema = struct(
@@ -157,14 +171,14 @@ def scan_licenses(
 
                 labels, scores = [set(b) for b in base], [1.0 if b else 0.0 for b in base]
                 places, tokens = locate(words)
-                for label, notice, rare, need, length in templates:
+                for label, notice, rare, need, length, must in templates:
                     mine = np.isin(tokens, notice)
                     at, which = places[mine], tokens[mine]
                     rarest = at[np.isin(which, rare)]
                     within = np.searchsorted(at, rarest + length) - np.searchsorted(at, rarest - length, side="right")
                     for r in np.unique(rows[rarest[within >= need]]):
                         part = slice(*np.searchsorted(at, bounds[r : r + 2]))
-                        share = _best_run(at[part], which[part], length)
+                        share = _best_run(at[part], which[part], length, must)
                         if share >= need:
                             labels[r].add(label)
                             scores[r] = max(scores[r], share / len(notice))

@@ -100,11 +100,17 @@ class QualityNet:
 
 
 def train(texts: pa.Array, good: np.ndarray, filters: int = 12, steps: int = 500, seed: int = 3) -> QualityNet:
-    """Fit a network to ``texts`` and their labels (1: good) by at least ``steps`` stochastic gradient steps."""
+    """Fit a network to ``texts`` and their labels (1: good) by at least ``steps`` stochastic gradient steps.
+
+    Without texts there is nothing to tell them apart by: every text then scores 0.5.
+    """
     random = np.random.default_rng(seed)
     net = QualityNet(
         random.normal(0, 0.5, (_WIDTH, _CLASSES, filters)), np.zeros(filters), random.normal(0, 0.5, filters), np.zeros(1)
     )
+    if not len(texts):
+        net.weights[:] = 0
+        return net
     (_, whole), = slices(texts, 1 << 62)
     patterns = text_patterns(whole)
     usable = np.flatnonzero(np.diff(whole.bounds))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from isobar.llm.licenses import PHRASES, scan_licenses
+from isobar.llm.licenses import NOTICES, PHRASES, TELLING, scan_licenses
 from isobar.llm.line_rules import apply_line_rules, line_rules
 from isobar.llm.line_templates import drop_recurring_lines
 from isobar.llm.mixing import mix_sources
@@ -148,6 +148,33 @@ def test_licenses_match_plain_python(rows):
     assert got[len(texts) - 1].labels == "mit-text" and 0.85 <= got[len(texts) - 1].score < 1
 
 
+def test_notices_match_a_scan_of_all_runs(rows):
+    draw = random.Random(8)
+    texts = ["Licensed under CC BY 4.0", "This work is licensed under the GNU General Public License version 2", "licensed under cc-by-nc 4.0"]
+    texts += ["Licensed under the Apache License, version 1.0", "Licensed under the Apache License, version 2.0", "Released under the ISC license"]
+    for notice in NOTICES.values():
+        for changes in range(6):
+            words = notice.split()
+            for _ in range(changes):
+                words[draw.randrange(len(words))] = draw.choice(["other", "2", "3", "license", *words])
+            texts.append("before it " + " ".join(words) + " behind")
+    got = {r.doc_id: set(r.labels.split(",")) - set(r.base_labels.split(",")) for r in scan_licenses(rows(texts)).collect()}
+    for k, text in enumerate(texts):
+        words, want = re.findall("[a-z0-9]+", text.lower()), set()
+        for label, notice in NOTICES.items():
+            own, length = set(notice.split()), len(notice.split()) * 125 // 100
+            runs = [own & set(words[i : i + length]) for i in range(len(words))]
+            if any(100 * len(r) >= 85 * len(own) and set(TELLING.get(label, "").split()) <= r for r in runs):
+                want.add(label)
+        assert got[k] == want, text
+    assert [got[k] for k in range(6)] == [set(), set(), {"cc-by-nc-4.0"}, set(), {"apache-2.0"}, set()]
+
+
+def test_without_labels_all_texts_score_alike(rows):
+    none = train(pa.array([], pa.string()), np.empty(0))
+    assert {r.score for r in score_quality(rows(ODD), none).collect()} == {0.5}
+
+
 def test_mix_meets_its_targets(rows):
     texts = [" ".join(["w"] * (1 + k % 7)) for k in range(900)] + [None, ""]
     sources = {k: (None, "a", "b", "c")[min(k % 40, 3)] for k in range(902)}
