@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isobar.llm.storage import map_batches, stored, struct
+from isobar.llm.vectors import shard_count, stacked, vector_matrix, widened
 
 _LEAF = 64
 #: Centres after which a net that covers few rows more than these is given up.
@@ -130,18 +131,6 @@ class CoverTree:
         return found
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """The vectors of a column as rows, shorter ones filled up with zeros."""
-    sizes = column.value_lengths().to_numpy()
-    matrix = np.zeros((len(column), sizes.max(initial=0)))
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = column.flatten().to_numpy()
-    return matrix
-
-
-def _widened(vectors: np.ndarray, width: int) -> np.ndarray:
-    return np.pad(vectors[:, :width], ((0, 0), (0, max(0, width - vectors.shape[1]))))
-
-
 def _sound(df: DataFrame) -> DataFrame:
     """Rows that take part, with labels as numbers; of those that share an identifier, the first in order of their values."""
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -168,7 +157,7 @@ def _search_trees(trees: DataFrame, asked: DataFrame, shards: int, same_label: b
                 if tree is None:  # no row was dealt to this shard
                     break
                 anchor, label = batch["anchor_id"][row].as_py(), batch["label"][row].as_py()
-                query = _widened(_matrix(batch["embedding"].slice(row, 1)), tree.points.shape[1])[0]
+                query = widened(vector_matrix(batch["embedding"].slice(row, 1)), tree.points.shape[1])[0]
                 windows = batch["windows"][row].as_py()
                 high = np.array([w["score"] for w in windows])
                 low = np.array([w["low"] for w in windows])
@@ -207,11 +196,8 @@ def mine_hard_negatives(
     Rows that share a ``vec_id`` are one row. Other columns are ignored, and no
     rows give no rows. A task holds one shard of about ``shard_vectors`` rows.
     """
-    spark = vectors.sparkSession
     rows = _sound(vectors)
-    count = rows.count()
-    # At least as many shards as tasks run at once, unless they would be small.
-    shards = max(-(-count // shard_vectors), min(spark.sparkContext.defaultParallelism, count // 4096), 1)
+    shards = shard_count(rows, rows.count(), shard_vectors, 4096)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if len(batch)]
@@ -220,9 +206,7 @@ def mine_hard_negatives(
         table = pa.Table.from_batches(held)
         ids, first = np.unique(table["vec_id"].to_numpy(), return_index=True)
         labels = table["label"].to_numpy()[first]
-        parts = [_matrix(batch["embedding"]) for batch in held]
-        width = max(part.shape[1] for part in parts)
-        points = np.concatenate([_widened(part, width) for part in parts])[first]
+        points = stacked([vector_matrix(batch["embedding"]) for batch in held])[first]
         tree = pickle.dumps(CoverTree.build(ids, labels, points))
         yield pa.RecordBatch.from_arrays([table["shard"].chunk(0)[:1], pa.array([tree], pa.binary())], ["shard", "tree"])
 

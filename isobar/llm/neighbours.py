@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isobar.llm.storage import map_batches, struct
+from isobar.llm.vectors import shard_count, stacked, vector_matrix, widened
 
 
 class PrunedGraph:
@@ -134,7 +135,7 @@ class PrunedGraph:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, shard_vectors: int = 8192, beam: int = 128
+    vectors: DataFrame, queries: DataFrame, k: int = 20, shard_vectors: int = 32_768, beam: int = 128
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products of each query with other vectors.
 
@@ -143,9 +144,8 @@ def nearest_neighbours(
     precision from the original vectors. Rows whose vector is null, zero, or
     holds a null or a value that isn't finite take no part; other columns are
     ignored. A repeated row is one vector. Where fewer than ``k`` others are
-    there, all are returned. All vectors have the same number of components.
+    there, all are returned. A shorter vector counts as filled up with zeros.
     """
-    spark = vectors.sparkSession
 
     def sound(df: DataFrame) -> DataFrame:
         good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -159,21 +159,17 @@ def nearest_neighbours(
     nodes = nodes.agg(F.slice(F.sort_array(F.collect_set("vec_id")), 1, k + 1).alias("ids"))
     nodes = nodes.groupBy("embedding", "name").agg(F.flatten(F.collect_list("ids")).alias("ids"))
     nodes = nodes.withColumn("ids", F.slice(F.sort_array("ids"), 1, k + 1))
-    shards = max(1, -(-vectors.count() // shard_vectors))
-    dealt = nodes.select(F.pmod("name", F.lit(shards).cast("long")).alias("shard"), F.lit(None).cast("long").alias("query_id"), "embedding", "ids")
+    shards = shard_count(vectors, vectors.count(), shard_vectors, 4096)
+    dealt = nodes.select(F.pmod("name", F.lit(shards)).cast("int").alias("shard"), F.lit(None).cast("long").alias("query_id"), "embedding", "ids")
     asked = sound(queries).dropDuplicates(["vec_id"]).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
         F.col("vec_id").cast("long").alias("query_id"),
         "embedding",
         F.lit(None).cast("array<bigint>").alias("ids"),
     )
     # The vectors of a shard come first, then the queries in batches: only the shard is held in memory.
     both = dealt.withColumn("ids", F.col("ids").cast("array<bigint>")).union(asked)
-    both = both.repartition(shards, "shard").sortWithinPartitions("shard", F.col("query_id").asc_nulls_first())
-
-    def matrix(batch: pa.RecordBatch) -> np.ndarray:
-        values = batch["embedding"].flatten().to_numpy(zero_copy_only=False)
-        return values.reshape(len(batch), -1)
+    both = both.repartitionById(shards, "shard").sortWithinPartitions("shard", F.col("query_id").asc_nulls_first())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held, ids, graph, points = None, [], [], None, None
@@ -187,22 +183,22 @@ def nearest_neighbours(
                     shard, held, ids, graph = part["shard"][0].as_py(), [], [], None
                 given = part["query_id"].null_count
                 if given:
-                    held.append(matrix(part.slice(0, given)))
+                    held.append(vector_matrix(part["embedding"].slice(0, given)))
                     ids += part["ids"].slice(0, given).to_pylist()
                 if given == len(part) or not held:
                     continue
                 if graph is None:
-                    points = np.concatenate(held)
+                    points = stacked(held)
                     graph = PrunedGraph(points)
                 asking = part.slice(given)
                 for row in range(0, len(asking), 1024):
                     yield answer(asking.slice(row, 1024), graph, points, ids)
 
     def answer(part: pa.RecordBatch, graph: PrunedGraph, points: np.ndarray, ids: list[list[int]]) -> pa.RecordBatch:
-        wanted = matrix(part)
+        wanted = widened(vector_matrix(part["embedding"]), points.shape[1])
         raised = np.column_stack([wanted, np.zeros(len(wanted))])
         # The nearest direction to a query doesn't depend on its length.
-        raised *= np.linalg.norm(graph.points[0]) / np.linalg.norm(raised, axis=1, keepdims=True)
+        raised *= np.linalg.norm(graph.points[0]) / np.maximum(np.linalg.norm(raised, axis=1, keepdims=True), 1e-300)
         found = graph.search(raised.astype(np.float32), max(2 * k, beam))
         out: list[tuple[int, int, float]] = []
         for query, vector, nodes in zip(part["query_id"].to_pylist(), wanted, found):
