@@ -137,30 +137,37 @@ def near_duplicates(
     key = docs.schema["doc_id"].dataType
     docs = docs.select("doc_id", "text")
 
+    def set_names(sets: list[np.ndarray]) -> list[int | None]:
+        return [int((mix(s).sum(dtype=U64) + U64(len(s))).view(np.int64)) if len(s) else None for s in sets]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # exact copies need no second set of keys; forgetting some does no harm
         for batch in batches:
             for row, texts in slices(batch["text"]):
                 sets = shingle_sets(texts, words)
-                names, keys = [], []
-                for s in sets:
-                    names.append(int((mix(s).sum(dtype=U64) + U64(len(s))).view(np.int64)) if len(s) else None)
-                    new = len(s) and names[-1] not in seen
-                    keys.append(slice_keys(s, percent).view(np.int64) if new else None)
-                    seen.add(names[-1])
+                columns = [pa.array(set_names(sets), pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
+                columns = [batch["doc_id"].slice(row, len(texts)), *columns]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set", "n_shingles"])
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # exact copies need no second set of keys; forgetting some does no harm
+        for batch in batches:
+            for _, texts in slices(batch["text"]):
+                sets = shingle_sets(texts, words)
+                new = {name: s for name, s in zip(set_names(sets), sets) if len(s) and name not in seen}
+                seen.update(new)
                 if len(seen) > 1_000_000:
                     seen.clear()
-                columns = [pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
-                columns = [batch["doc_id"].slice(row, len(texts)), *columns, pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set", "n_shingles", "keys"])
+                if new:
+                    keys = [slice_keys(s, percent).view(np.int64) for s in new.values()]
+                    names = np.repeat(np.array(list(new)), [len(k) for k in keys])
+                    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.concatenate(keys))], ["set", "key"])
 
-    described = map_batches(
-        docs, describe, struct(doc_id=key, set=T.LongType(), n_shingles=T.LongType(), keys=T.ArrayType(T.LongType()))
-    )
+    described = map_batches(docs, describe, struct(doc_id=key, set=T.LongType(), n_shingles=T.LongType()))
     described = stored(described, "near-duplicates")
 
-    # Every set hangs on the smallest of those that share a key with it.
-    keyed = described.select("set", F.explode("keys").alias("key"))
+    # Every set hangs on the smallest of those that share a key with it. The keys are many times
+    # what else is kept of a text, so they go straight to where they meet.
+    keyed = map_batches(docs.select("text"), list_keys, struct(set=T.LongType(), key=T.LongType()))
     pairs = keyed.selectExpr("set as a", "min(set) over (partition by key) as b").where("a <> b")
     sets = described.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
@@ -186,13 +193,14 @@ def near_duplicates(
         for _, met in groupby(rows(), key=lambda r: r[0]):
             sets = [s for _, s in met if len(s)]
             if len(sets) > 1:
-                names = [int((mix(s).sum(dtype=U64) + U64(len(s))).view(np.int64)) for s in sets]
+                names = set_names(sets)
                 root = link_sets(sets, percent)
                 found += [(names[i], names[r]) for i, r in enumerate(root) if i != r]
         a, b = zip(*found) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    texts = docs.join(meetings, "doc_id").repartition("meeting").sortWithinPartitions("meeting")
+    # Stored, the meetings have a size that tells Spark whether the texts must be shuffled to join them.
+    texts = docs.join(stored(meetings, "meetings"), "doc_id").repartition("meeting").sortWithinPartitions("meeting")
     links = map_batches(texts.select("meeting", "text"), compare, struct(a=T.LongType(), b=T.LongType()))
     roots = connected_components(links).toDF("set", "root")
     rooted = sets.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
