@@ -1,66 +1,90 @@
 """Lines that recur across documents as one template with variable fields.
 
 A tree of fixed depth sorts the lines: first by their number of tokens, then by
-their leading tokens, where a token with a digit counts as a variable. What
-follows is cut into fields. Lines of one leaf that agree in all fields but one
-are instances of a template with that field variable. A template found in
-enough documents is dropped from all but the first. At least half of what a
-template fixes must be constant tokens: rows of a table share their form, not
-their figures, so they are compared exactly.
+their leading token, where a token with a digit counts as a variable. What
+follows is cut into fields, of one or two tokens in a short line. Lines of one
+leaf that agree in all fields but two are instances of a template with those two
+variable. A template found in enough documents is dropped from all but the
+first. At least four tokens and half of what a template fixes must be constant:
+rows of a table share their form, not their figures, so they are compared
+exactly.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobar.llm.storage import stored, take_lines_out
 
 _VARIABLE = "<*>"
+#: Lines up to this many tokens have one field more, so that a field is a single name.
+_SHORT = 10
+_LEAST_CONSTANT = 4
+
+
+def _open_templates(tokens: Column, fields: int) -> Column:
+    """The keys of the templates that leave two of the fields behind the first token open."""
+    count = F.size(tokens)
+    edges = [F.floor((count - 1) * k / fields).cast("int") + 2 for k in range(fields + 1)]
+    parts = [F.slice(tokens, 1, 1), *(F.slice(tokens, a, b - a) for a, b in zip(edges, edges[1:]))]
+    constants = [F.size(F.array_remove(part, _VARIABLE)) for part in parts]
+    described = F.struct(
+        F.array(*map(F.xxhash64, parts)).alias("hashes"),
+        F.array(*map(F.size, parts)).alias("sizes"),
+        F.array(*constants).alias("constants"),
+    )
+
+    def keys(line: Column) -> Column:
+        found = []
+        for left in combinations(range(1, fields + 1), fields - 2):
+            kept = (0, *left)
+            constant, fixed = (sum(line[name][k] for k in kept) for name in ("constants", "sizes"))
+            key = F.xxhash64(count, F.lit(str(left)), *(line["hashes"][k] for k in kept))
+            found.append(F.when((constant >= _LEAST_CONSTANT) & (constant * 2 >= fixed), key))
+        return F.array_compact(F.array(*found))
 
+    # Each part is described once, however many templates have it.
+    return F.flatten(F.transform(F.array(described), keys))
 
-def template_keys(line: Column, leading: int, fields: int) -> Column:
+
+def template_keys(line: Column, fields: int) -> Column:
     """One key for each template that ``line`` is an instance of; a blank line has none.
 
-    A line too short to have ``fields`` fields of two tokens is its own template.
-    A line without a template of enough constant tokens has a key of its exact tokens.
+    A line with too few constant tokens for an open field is its own template,
+    in which only tokens with digits vary. If most tokens have digits, the key is
+    that of the exact tokens.
     """
     plain = F.regexp_replace(line, r"[^\s]*[0-9][^\s]*", _VARIABLE)
 
     def split(text: Column) -> Column:
         return F.filter(F.split(text, r"\s+"), lambda t: t != "")
 
-    tokens = split(F.when(line.rlike("[0-9]"), plain).otherwise(line))
-
-    def steady(*parts: Column) -> Column:
-        fixed = F.concat(*parts)
-        return F.size(F.array_remove(fixed, _VARIABLE)) * 2 >= F.size(fixed)
-
     def keys(t: Column) -> Column:
         count = F.size(t)
-        leaf = F.xxhash64(count, F.slice(t, 1, leading))
-        width = F.ceil((count - leading) / fields).cast("int")
-        start = F.slice(t, 1, leading)
-        parts = [F.slice(t, leading + 1 + width * k, width) for k in range(fields)]
-        hashes = [F.xxhash64(part) for part in parts]
-        open_at = [F.xxhash64(leaf, F.lit(k), *hashes[:k], *hashes[k + 1 :]) for k in range(fields)]
-        found = [F.when(steady(start, *parts[:k], *parts[k + 1 :]), open_at[k]) for k in range(fields)]
-        exact = F.array(F.xxhash64(count, split(line)))
+        steady = F.size(F.array_remove(t, _VARIABLE)) * 2 >= count
         return (
             F.when(count == 0, F.array().cast("array<bigint>"))
-            .when(~F.array_contains(t, _VARIABLE) & (count >= leading + 2 * fields), F.array(*open_at))
-            .when(~steady(t), exact)
-            .when(count < leading + 2 * fields, F.array(F.xxhash64(count, t)))
-            .otherwise(F.array_compact(F.array(*found)))
+            .when(~steady, F.array(F.xxhash64(count, split(line))))
+            .when(count <= _LEAST_CONSTANT, F.array(F.xxhash64(count, t)))
+            .when(count <= _SHORT, _open_templates(t, fields + 1))
+            .otherwise(_open_templates(t, fields))
+        )
+
+    def or_itself(t: Column) -> Column:
+        found = F.array(keys(t))
+        return F.flatten(
+            F.transform(found, lambda k: F.when((F.size(k) == 0) & (F.size(t) > 0), F.array(F.xxhash64(F.size(t), t))).otherwise(k))
         )
 
     # The tokens are bound once, so that each line is split once.
-    return F.flatten(F.transform(F.array(tokens), keys))
+    tokens = split(F.when(line.rlike("[0-9]"), plain).otherwise(line))
+    return F.flatten(F.transform(F.array(tokens), or_itself))
 
 
-def drop_recurring_lines(
-    docs: DataFrame, least_documents: int = 3, leading: int = 3, fields: int = 4
-) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, fields: int = 4) -> DataFrame:
     """``docs`` with the lines of recurring templates taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     A template recurs when at least ``least_documents`` documents have it. It
@@ -72,7 +96,7 @@ def drop_recurring_lines(
     """
     docs = docs.drop("n_lines", "n_dropped")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    keyed = lines.select("doc_id", "number", F.explode(template_keys(F.col("line"), leading, fields)).alias("template"))
+    keyed = lines.select("doc_id", "number", F.explode(template_keys(F.col("line"), fields)).alias("template"))
     keyed = stored(keyed, "line-templates")
     recurring = (
         keyed.groupBy("template", "doc_id")

@@ -2,13 +2,16 @@
 
 Two sets that nearly agree differ in few shingles. If the range of hash values
 is cut into more slices than the shingles in which two linked sets can differ,
-some slice holds the same shingles in both. Documents that agree in a slice,
-directly or through others, form a block, and no link leads out of a block.
+some slice holds the same shingles in both. Documents that agree in a slice
+meet with their sketches: a sketch has one bit for every few shingles, and two
+sets differ in at least as many shingles as their sketches do in bits. Where
+that still allows a link, directly or through others, the documents form a
+block, and no link leads out of a block.
 
 Inside a block, similar documents form small groups, each stored as the union
 of its members' shingles. A document's overlap with that union is a bound on
 its overlap with every member; only where the bound allows a link is the group
-opened and compared member by member. Blocks too large for one task are cut
+opened and compared member by member. Groups too large for one task are cut
 into parts, and every two parts meet in a task of their own.
 """
 
@@ -17,10 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +32,9 @@ from isobar.llm.components import connected_components
 from isobar.llm.storage import map_batches, stored, struct
 from isobar.llm.words import LOWER, U64, Texts, hash_runs, hash_spans, mix, slices
 
-#: Slices beyond those that can differ, so that some equal slice also holds a shingle.
+#: Slices beyond those that can differ, so that some equal slice also holds a shingle: some, and a share of the size.
 _SPARE = 2
+_SPARE_PERCENT = 3
 _GROUP = 32
 
 
@@ -69,17 +74,41 @@ def slice_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.searchsorted(classes, len(tokens), side="right")) - 1
     sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(tokens), dtype=U64)])
     for larger in (own, own + 1):
-        differing = 2 * (int(classes[larger + 1]) - 1) * (100 - percent) // (100 + percent)
-        count = differing + 1 + _SPARE
+        largest = int(classes[larger + 1]) - 1
+        spare = _SPARE + largest * _SPARE_PERCENT // 100
+        count = 2 * largest * (100 - percent) // (100 + percent) + 1 + spare
         edges = np.arange(1, count, dtype=U64) * U64((1 << 64) // count)
         edges = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
         names = mix(np.arange(count, dtype=U64) + U64(larger << 40))
         made = mix(sums[edges[1:]] - sums[edges[:-1]] + names)
         filled = edges[1:] > edges[:-1]
-        keys.append(made[filled] if count - filled.sum() <= _SPARE else made)
+        # Empty slices are equal in unrelated sets; they are needed only where more are empty than spare.
+        keys.append(made[filled] if count - filled.sum() <= spare else made)
     return np.concatenate(keys)
 
 
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of the set's hashes falls on them, as 64-bit words; at least two a hash."""
+    size = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & U64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(U64)
+
+
+def possible_links(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the index of one that stands for all it may be linked with, as far as the sketches tell."""
+    # A sketch of half the size is the two halves of the larger one, laid over each other.
+    least = min(map(len, sketches))
+    bits = np.array([np.bitwise_xor.reduce(s.reshape(-1, least)) for s in sketches])
+    root = np.arange(len(sketches))
+    for i in range(len(sketches) - 1):
+        others = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+        differing = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
+        near = others[differing * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)]
+        if len(near):
+            root[np.isin(root, root[near])] = root[i]
+    return root
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of one that stands for all it is linked with, directly or through others."""
     root = np.arange(len(sets))
@@ -116,13 +145,24 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def near_duplicates(
-    docs: DataFrame,
-    words: int = 5,
-    percent: int = 80,
-    shingles_per_key: int | None = None,
-    part_shingles: int = 250_000,
-) -> DataFrame:
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _meetings(members: DataFrame, most: int) -> DataFrame:
+    """``members`` (``group``, ``set``, ``weight``, ...) once for each ``meeting`` they attend.
+
+    Any two members of a group meet, and a meeting weighs about twice ``most`` at the most.
+    """
+    totals = members.groupBy("group").agg(F.ceil(F.sum("weight") / most).cast("int").alias("parts"))
+    members = members.join(totals, "group").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meeting = F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other"))
+    return members.withColumn("meeting", meeting).drop("group", "weight", "parts", "part", "other")
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_shingles: int = 250_000) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents are linked when the Jaccard similarity of their sets of
@@ -130,57 +170,63 @@ def near_duplicates(
     ``component_id`` is the smallest ``doc_id`` that links reach. A null or
     blank text has no shingles and is linked with nothing. Repeated rows are
     returned each. Other columns are ignored, and no rows give no rows.
-
-    By default no link is lost. At low similarities slices are short, and
-    documents that share no more than a phrase may agree in one, which makes
-    blocks large. ``shingles_per_key`` then asks two sets to agree in more slices
-    than one for that many shingles. Sets with a similarity of 0.8 agree in one
-    for each 11 shingles on average, so that 60 loses next to no link.
     """
     key = docs.schema["doc_id"].dataType
     docs = docs.select("doc_id", "text")
+    link_schema = struct(a=T.LongType(), b=T.LongType())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # exact copies need no second set of keys; forgetting some does no harm
         for batch in batches:
             for row, texts in slices(batch["text"]):
                 sets = shingle_sets(texts, words)
-                names, keys = [], []
+                names, keys, sketches = [], [], []
                 for s in sets:
                     names.append(int((mix(s).sum(dtype=U64) + U64(len(s))).view(np.int64)) if len(s) else None)
                     new = len(s) and names[-1] not in seen
                     keys.append(slice_keys(s, percent).view(np.int64) if new else None)
+                    sketches.append(parity_sketch(s).tobytes() if new else None)
                     seen.add(names[-1])
                 if len(seen) > 1_000_000:
                     seen.clear()
                 columns = [pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
-                columns = [batch["doc_id"].slice(row, len(texts)), *columns, pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set", "n_shingles", "keys"])
-
-    described = map_batches(
-        docs, describe, struct(doc_id=key, set=T.LongType(), n_shingles=T.LongType(), keys=T.ArrayType(T.LongType()))
+                columns += [pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(texts)), *columns], schema.names)
+
+    schema = struct(
+        doc_id=key,
+        set=T.LongType(),
+        n_shingles=T.LongType(),
+        keys=T.ArrayType(T.LongType()),
+        sketch=T.BinaryType(),
     )
-    described = stored(described, "near-duplicates")
+    described = stored(map_batches(docs, describe, schema), "near-duplicates")
 
-    # Every set hangs on the smallest of those that share a key with it.
+    # All sets that share a key meet in the group of the smallest of them.
     keyed = described.select("set", F.explode("keys").alias("key"))
-    pairs = keyed.selectExpr("set as a", "min(set) over (partition by key) as b").where("a <> b")
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("agreeing"))
+    sharing = Window.partitionBy("key")
+    keyed = keyed.select("set", F.min("set").over(sharing).alias("group"), F.max("set").over(sharing).alias("last"))
+    grouped = keyed.where("group <> last").select("group", "set").distinct()
+    sketched = described.where("sketch is not null").select("set", "n_shingles", "sketch")
+    weighed = grouped.join(sketched.select("set", (F.col("n_shingles") + 64).alias("weight"), "n_shingles", "sketch"), "set")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found: list[tuple[int, int]] = []
+        for _, met in groupby(rows, key=itemgetter(0)):
+            _, names, sizes, sketches = zip(*met)
+            root = possible_links([np.frombuffer(s, U64) for s in sketches], np.array(sizes), percent)
+            found += [(names[i], names[r]) for i, r in enumerate(root) if i != r]
+        yield _links(found)
+
+    met = _meetings(weighed, 4 * part_shingles).select("meeting", "set", "n_shingles", "sketch")
+    pairs = map_batches(met.repartition("meeting").sortWithinPartitions("meeting"), sift, link_schema)
+    block_of = connected_components(pairs)
+    blocks = block_of.union(block_of.select("root", "root").distinct()).toDF("set", "group")
     sets = described.where("n_shingles > 0").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
-    )
-    if shingles_per_key:
-        sized = pairs.join(sets.select(F.col("set").alias("a"), "n_shingles"), "a")
-        pairs = sized.where(F.col("agreeing") > F.floor(F.col("n_shingles") / shingles_per_key))
-    block_of = connected_components(pairs.select("a", "b"))
-    blocks = block_of.union(block_of.select("root", "root").distinct()).toDF("set", "block")
-    members = sets.join(blocks, "set")
-    totals = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / part_shingles).cast("int").alias("parts"))
-    members = members.join(totals, "block").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    meetings = members.select("doc_id", "block", "part", "parts", other).select(
-        "doc_id", F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")).alias("meeting")
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("weight")
     )
+    meetings = _meetings(sets.join(blocks, "set"), part_shingles).select("doc_id", "meeting")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, np.ndarray]]:
@@ -196,11 +242,10 @@ def near_duplicates(
                 names = [int((mix(s).sum(dtype=U64) + U64(len(s))).view(np.int64)) for s in sets]
                 root = link_sets(sets, percent)
                 found += [(names[i], names[r]) for i, r in enumerate(root) if i != r]
-        a, b = zip(*found) if found else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        yield _links(found)
 
     texts = docs.join(meetings, "doc_id").repartition("meeting").sortWithinPartitions("meeting")
-    links = map_batches(texts.select("meeting", "text"), compare, struct(a=T.LongType(), b=T.LongType()))
+    links = map_batches(texts.select("meeting", "text"), compare, link_schema)
     roots = connected_components(links).toDF("set", "root")
     rooted = sets.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))

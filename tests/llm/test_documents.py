@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from isobar.llm.licenses import NOTICES, PHRASES, TELLING, scan_licenses
 from isobar.llm.line_rules import apply_line_rules, line_rules
 from isobar.llm.line_templates import drop_recurring_lines
 from isobar.llm.mixing import mix_sources
-from isobar.llm.near_duplicates import near_duplicates
+from isobar.llm.near_duplicates import near_duplicates, parity_sketch, possible_links
 from isobar.llm.quality_net import score_quality, train
 
 from .conftest import ODD
@@ -56,6 +57,26 @@ def test_near_duplicates_match_all_pairs(rows, words, percent):
     assert {tuple(r) for r in got} == want
 
 
+def test_texts_that_share_a_passage_form_no_block():
+    draw = random.Random(5)
+    passage = [draw.getrandbits(64) for _ in range(60)]
+    sets = [np.unique(np.array(passage + [draw.getrandbits(64) for _ in range(60)], np.uint64)) for _ in range(50)]
+    copy = np.unique(np.append(sets[3][:-5], np.uint64(7)))
+    sets.append(copy)
+    root = possible_links([parity_sketch(s) for s in sets], np.array([len(s) for s in sets]), 80)
+    assert root[3] == root[50] and len(set(root)) == 50
+
+
+def test_sketches_never_rule_out_a_link():
+    draw = np.random.default_rng(6)
+    for size in (1, 2, 5, 31, 32, 33, 64, 500, 5000):
+        whole = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
+        for gone in range(0, size // 5 + 1, max(1, size // 40)):
+            pair = [whole, whole[: len(whole) - gone]]
+            assert 100 * len(pair[1]) >= 80 * len(whole)
+            assert len(set(possible_links(list(map(parity_sketch, pair)), np.array(list(map(len, pair))), 80))) == 1
+
+
 def _counts(text):
     text = text or ""
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
@@ -128,6 +149,55 @@ def test_rows_of_figures_stay_unless_they_are_equal(rows):
     assert [r.text for r in got.orderBy("doc_id").collect()][1:] == texts[1:]
 
 
+def test_several_names_may_vary_in_short_and_long_lines(rows):
+    people = [("anna", "berlin"), ("bert", "rome"), ("cleo", "oslo"), ("dora", "paris"), ("emil", "wien"), ("finn", "bonn")]
+    long = "today we say hello to {} who comes to our little office from the far city of {} in spring"
+    texts = [f"user {name} logged in from {city}\n{long.format(name, city)}\nlike {name} in {city}" for name, city in people]
+    got = [r.text for r in drop_recurring_lines(rows(texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], *(f"like {name} in {city}" for name, city in people[1:])]
+
+
+def _templates(line: str, fields: int = 4) -> set[tuple]:
+    tokens = ["<*>" if re.search("[0-9]", t) else t for t in line.split()]
+    count = len(tokens)
+    if 2 * tokens.count("<*>") > count:
+        return {tuple(line.split())}
+    fields += count <= 10
+    cuts = [0, *(1 + (count - 1) * k // fields for k in range(fields + 1))]
+    found = set()
+    for gone in combinations(range(1, fields + 1), 2) if count > 4 else ():
+        kept = [k for k in range(fields + 1) if k not in gone]
+        fixed = [t for k in kept for t in tokens[cuts[k] : cuts[k + 1]]]
+        constant = len(fixed) - fixed.count("<*>")
+        if constant >= 4 and 2 * constant >= len(fixed):
+            found.add((count, gone, *fixed))
+    return found or ({tuple(tokens)} if tokens else set())
+
+
+def test_templates_match_a_plain_tree(rows):
+    draw = random.Random(9)
+    words = ["red", "blue", "7", "x1", "old"]
+    forms = [[draw.choice(words) for _ in range(size)] for size in (1, 2, 4, 5, 6, 9, 10, 11, 12, 17, 30) for _ in range(3)]
+    texts = []
+    for _ in range(40):
+        lines = [list(form) for form in draw.sample(forms, 8)]
+        for line in lines:
+            for _ in range(draw.randrange(4)):
+                line[draw.randrange(len(line))] = draw.choice(["new", "12", "green", "a2", "tall"])
+        texts.append("\n".join(map(" ".join, lines)))
+    having = {}
+    for k, text in enumerate(texts):
+        for line in text.split("\n"):
+            for template in _templates(line):
+                having.setdefault(template, set()).add(k)
+    recurring = {template: min(docs) for template, docs in having.items() if len(docs) > 2}
+    want = [
+        "\n".join(x for x in text.split("\n") if all(recurring.get(t, k) >= k for t in _templates(x)))
+        for k, text in enumerate(texts)
+    ]
+    assert [r.text for r in drop_recurring_lines(rows(texts)).orderBy("doc_id").collect()] == want
+
+
 def test_licenses_match_plain_python(rows):
     texts = [*ODD, "Licensed under the Apache License, Version 2.0.", "the MIT-License; CC BY 4", "apache\nlicence"]
     texts.append("Permission is granted, free of charge, to any person obtaining a copy of this software and associated "
