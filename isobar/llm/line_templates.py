@@ -25,29 +25,32 @@ _SHORT = 10
 _LEAST_CONSTANT = 4
 
 
-def _open_templates(tokens: Column, fields: int) -> Column:
-    """The keys of the templates that leave two of the fields behind the first token open."""
+def _open_templates(tokens: Column, fields: int, varying: bool = True) -> Column:
+    """The keys of the templates that leave two of the fields behind the first token open.
+
+    Without ``varying`` tokens every template of a long line has enough constant ones.
+    """
     count = F.size(tokens)
     edges = [F.floor((count - 1) * k / fields).cast("int") + 2 for k in range(fields + 1)]
     parts = [F.slice(tokens, 1, 1), *(F.slice(tokens, a, b - a) for a, b in zip(edges, edges[1:]))]
-    constants = [F.size(F.array_remove(part, _VARIABLE)) for part in parts]
-    described = F.struct(
-        F.array(*map(F.xxhash64, parts)).alias("hashes"),
-        F.array(*map(F.size, parts)).alias("sizes"),
-        F.array(*constants).alias("constants"),
-    )
+    described = [F.array(*map(F.xxhash64, parts)).alias("hashes")]
+    if varying:
+        described.append(F.array(*map(F.size, parts)).alias("sizes"))
+        described.append(F.array(*(F.size(F.array_remove(part, _VARIABLE)) for part in parts)).alias("constants"))
 
     def keys(line: Column) -> Column:
         found = []
-        for left in combinations(range(1, fields + 1), fields - 2):
+        for number, left in enumerate(combinations(range(1, fields + 1), fields - 2)):
             kept = (0, *left)
-            constant, fixed = (sum(line[name][k] for k in kept) for name in ("constants", "sizes"))
-            key = F.xxhash64(count, F.lit(str(left)), *(line["hashes"][k] for k in kept))
-            found.append(F.when((constant >= _LEAST_CONSTANT) & (constant * 2 >= fixed), key))
-        return F.array_compact(F.array(*found))
+            key = F.xxhash64(count, F.lit(number), *(line["hashes"][k] for k in kept))
+            if varying:
+                constant, fixed = (sum(line[name][k] for k in kept) for name in ("constants", "sizes"))
+                key = F.when((constant >= _LEAST_CONSTANT) & (constant * 2 >= fixed), key)
+            found.append(key)
+        return F.array_compact(F.array(*found)) if varying else F.array(*found)
 
     # Each part is described once, however many templates have it.
-    return F.flatten(F.transform(F.array(described), keys))
+    return F.flatten(F.transform(F.array(F.struct(*described)), keys))
 
 
 def template_keys(line: Column, fields: int) -> Column:
@@ -64,24 +67,19 @@ def template_keys(line: Column, fields: int) -> Column:
 
     def keys(t: Column) -> Column:
         count = F.size(t)
-        steady = F.size(F.array_remove(t, _VARIABLE)) * 2 >= count
+        itself = F.array(F.xxhash64(count, t))
+        found = F.when(count <= _SHORT, _open_templates(t, fields + 1)).otherwise(_open_templates(t, fields))
         return (
             F.when(count == 0, F.array().cast("array<bigint>"))
-            .when(~steady, F.array(F.xxhash64(count, split(line))))
-            .when(count <= _LEAST_CONSTANT, F.array(F.xxhash64(count, t)))
-            .when(count <= _SHORT, _open_templates(t, fields + 1))
-            .otherwise(_open_templates(t, fields))
-        )
-
-    def or_itself(t: Column) -> Column:
-        found = F.array(keys(t))
-        return F.flatten(
-            F.transform(found, lambda k: F.when((F.size(k) == 0) & (F.size(t) > 0), F.array(F.xxhash64(F.size(t), t))).otherwise(k))
+            .when((count > _SHORT) & ~F.array_contains(t, _VARIABLE), _open_templates(t, fields, varying=False))
+            .when(F.size(F.array_remove(t, _VARIABLE)) * 2 < count, F.array(F.xxhash64(count, split(line))))
+            .when(count <= _LEAST_CONSTANT, itself)
+            .otherwise(F.flatten(F.transform(F.array(found), lambda k: F.when(F.size(k) == 0, itself).otherwise(k))))
         )
 
     # The tokens are bound once, so that each line is split once.
     tokens = split(F.when(line.rlike("[0-9]"), plain).otherwise(line))
-    return F.flatten(F.transform(F.array(tokens), or_itself))
+    return F.flatten(F.transform(F.array(tokens), keys))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 3, fields: int = 4) -> DataFrame:
