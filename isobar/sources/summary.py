@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from isobar.session import materialize
 
@@ -17,6 +18,6 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     return materialize(spark.read.parquet(path))
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet folder such as the landed observations."""
-    return spark.read.parquet(path)
+def scan_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet folder such as the landed observations; one without files has no rows."""
+    return spark.read.schema(schema).parquet(path)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from isobar.operators.decode import flatten_observations
+from isobar.operators.summary import avg_temp_by_city
 from isobar.plans import stream_jobs, topic_jobs
 from isobar.plans.windows import stored_city_windows, stored_event_windows
 from isobar.schemas import CITY_WINDOW_SCHEMA, ENVELOPE_SCHEMA, EVENT_WINDOW_SCHEMA, OBSERVATION_SCHEMA
@@ -186,6 +188,20 @@ def test_window_job_ends_with_its_first_query(spark, scratch):
     assert not job.event_counts.isActive and not job.city_means.isActive
 
 
+def test_recorded_topic_may_be_a_folder_of_files(spark, odd, scratch):
+    messages = read_messages(spark, odd)
+    messages.repartition(3).write.parquet(f"{scratch}/weather_messages.parquet")
+    landed = spark_rows(stream_jobs.land_observations_parquet(spark, scratch))
+    assert_same_rows(landed, spark_rows(flatten_observations(messages)))
+    summary = spark_rows(stream_jobs.analyze_landed_observations(spark, scratch))
+    assert_same_rows(summary, spark_rows(avg_temp_by_city(flatten_observations(messages))))
+
+
+def test_analysis_of_an_empty_topic_has_no_cities(spark, scratch):
+    (Path(scratch) / "weather_messages.parquet").mkdir()
+    assert stream_jobs.analyze_landed_observations(spark, scratch).count() == 0
+
+
 def test_batch_read_of_a_file_topic_honours_the_name_filter(spark, odd, scratch):
     from isobar.sources.topic import read_topic_batch
 
