@@ -41,7 +41,8 @@ def late_city_means(
     # Only messages of the windows concerned are decoded: late windows are few next to the log.
     windows = late.select(F.col("window_start").alias("__minute")).distinct()
     minute, _ = tumbling_bounds(F.col("msg_time"), CITY_WINDOW)
-    concerned = messages.withColumn("__minute", minute).join(windows, "__minute", "left_semi")
+    # However long the log, they are at most the minutes it spans.
+    concerned = messages.withColumn("__minute", minute).join(F.broadcast(windows), "__minute", "left_semi")
     means = avg_temp_per_window(timed_readings(concerned))
     c, m, s = counts.alias("c"), means.alias("m"), stored.alias("s")
 

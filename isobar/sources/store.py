@@ -37,19 +37,21 @@ def _null_safe_keys(df: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, lis
 
 def rows_not_stored(batch: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The rows of ``batch`` whose key is not in ``stored`` (NULL matching NULL), one per key."""
-    batch = batch.dropDuplicates(list(key))
     # Microseconds since 1970 mean the same on the driver as in Spark, in every time zone.
     micros = F.unix_micros(TIME_COLUMN)
     bounds = batch.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         if TIME_COLUMN in key:
-            return batch
+            return batch.dropDuplicates(list(key))
         candidates = stored
     else:
         candidates = stored.where(F.col(TIME_COLUMN).between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
-    left, names = _null_safe_keys(batch, key)
-    right, _ = _null_safe_keys(candidates.select(*key), key)
-    return left.join(right.select(*names), names, "left_anti").select(*batch.columns)
+    known = candidates.select(*key, F.lit(True).alias("__stored"))
+    both = batch.withColumn("__stored", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    # One shuffle finds repeated and stored keys alike.
+    values = [F.max_by(c, ~F.col("__stored")).alias(c) for c in batch.columns if c not in key]
+    found = both.groupBy(*key).agg(F.max("__stored").alias("__stored"), *values)
+    return found.where(~F.col("__stored")).select(*batch.columns)
 
 
 def split_predicates(

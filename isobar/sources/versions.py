@@ -48,12 +48,14 @@ class VersionedTable:
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """Of ``rows``, the newest of each key."""
-        values = F.max_by(F.struct(*rows.columns), "version").alias("row")
-        return rows.groupBy(*self.key).agg(values).select("row.*")
+        # Column by column: values of a fixed width need no sort, a struct of them does.
+        values = [F.max_by(c, "version").alias(c) for c in rows.columns if c not in self.key]
+        return rows.groupBy(*self.key).agg(*values).select(*rows.columns)
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The table's state in ``version``, by default the newest."""
-        return self.latest(self.rows(spark, version)).drop("version")
+        rows = self.rows(spark, version)
+        return (rows if version == 1 else self.latest(rows)).drop("version")
 
     def publish(self, rows: DataFrame, version: int) -> None:
         """Make ``rows``, one a key, the changes of ``version``; a version that is already there stays as it is."""
@@ -66,5 +68,19 @@ class VersionedTable:
 
     def publish_state(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the state of ``version``; only those that are new or changed are written."""
-        state = self.read(rows.sparkSession, min(version - 1, self.newest(rows.sparkSession)))
-        self.publish(rows.select(*self.schema.fieldNames()).subtract(state), version)
+        spark, names = rows.sparkSession, self.schema.fieldNames()
+        before = self.rows(spark, min(version - 1, self.newest(spark)))
+        given = F.col("version") == version
+        both = before.unionByName(rows.select(*names, F.lit(version).alias("version")))
+        # One pass over both finds each key's stored and its given values.
+        values = [c for c in names if c not in self.key]
+        compared = both.groupBy(*self.key).agg(
+            F.max(given).alias("__given"),
+            F.min(given).alias("__only_given"),
+            *[F.max_by(c, F.when(given, F.col("version"))).alias(c) for c in values],
+            *[F.max_by(c, F.when(~given, F.col("version"))).alias(f"__stored_{c}") for c in values],
+        )
+        changed = F.col("__only_given")
+        for c in values:
+            changed |= ~F.col(c).eqNullSafe(F.col(f"__stored_{c}"))
+        self.publish(compared.where(F.col("__given") & changed), version)

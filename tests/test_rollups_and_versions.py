@@ -12,6 +12,7 @@ from isobar.operators.decode import timed_readings
 from isobar.operators.neighbourhood import neighbours
 from isobar.operators.rollups import ROLLUP_KEY, ROLLUP_SCHEMA, add_readings, rollup_figures
 from isobar.plans import stream_jobs, topic_jobs
+from isobar.schemas import CITY_WINDOW_SCHEMA
 from isobar.sources.tables import read_messages
 from isobar.sources.topic import FileTopic
 from isobar.sources.versions import VersionedTable
@@ -20,6 +21,15 @@ from tests.helpers import assert_same_rows, spark_rows
 T0 = datetime(2026, 3, 31, 23, 30)
 
 
+def test_a_state_is_published_and_read_without_sorting(spark, scratch):
+    table = VersionedTable(f"{scratch}/table", CITY_WINDOW_SCHEMA, ("window_start", "city"))
+    end = T0 + timedelta(minutes=1)
+    for version, rows in enumerate([[(T0, end, "A", 1.0)], [(T0, end, "A", 1.0), (T0, end, None, None)]], 1):
+        table.publish_state(spark.createDataFrame(rows, CITY_WINDOW_SCHEMA), version)
+    assert_same_rows(spark_rows(table.read(spark)), rows)
+    assert "Sort" not in table.read(spark)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_versions_are_whole_and_stay_readable(spark, scratch):
     schema = "key string, value int"
     table = VersionedTable(f"{scratch}/table", spark.createDataFrame([], schema).schema, ("key",))
