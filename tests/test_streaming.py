@@ -188,8 +188,8 @@ def test_window_job_ends_with_its_first_query(spark, scratch):
     assert not job.event_counts.isActive and not job.city_means.isActive
 
 
-def test_recorded_topic_may_be_a_folder_of_files(spark, odd, scratch):
-    messages = read_messages(spark, odd)
+def test_recorded_topic_may_be_a_folder_of_files(spark, scratch):
+    messages = _envelopes(spark, [reading for step in STEPS for reading in step], 0)
     messages.repartition(3).write.parquet(f"{scratch}/weather_messages.parquet")
     landed = spark_rows(stream_jobs.land_observations_parquet(spark, scratch))
     assert_same_rows(landed, spark_rows(flatten_observations(messages)))
