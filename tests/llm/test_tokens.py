@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
 
 from isobar.llm.packing import OpenSequences, pack_documents, pieces_of
 from isobar.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
@@ -40,6 +42,40 @@ def test_word_by_word_ids_are_those_of_the_text(tokenizer, name):
     check()
 
 
+def test_new_words_are_encoded_many_at_a_time(tokenizer):
+    encoder, given = WordEncoder(tokenizer("byte_bpe_50k.json")), []
+    plain = encoder.tokenizer
+
+    class Listening:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Listening()
+    text = " ".join(f"(word{k})," for k in range(5000))
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text).ids
+    assert 0 < len(given) < 100
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_with_null_characters(tokenizer, name):
+    # Made-up texts: the encoder itself puts null characters between words.
+    texts = ["one two", "a\0b", None, "x,\0's \0 \0\0", "", "two 's\n't one", " \0", "\0 two"]
+    encoder, plain = WordEncoder(tokenizer(name)), Tokenizer.from_file(tokenizer(name))
+    want = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+    assert encoder.encode([]) == []
+
+
+def test_a_tokenizer_with_a_token_for_unknown_words(tmp_path):
+    small = Tokenizer(WordLevel({"one": 0, "two": 1, "?": 2}, unk_token="?"))
+    small.pre_tokenizer = Whitespace()
+    small.save(f"{tmp_path}/small.json")
+    encoder = WordEncoder(f"{tmp_path}/small.json")
+    for text in ("two one two", "one three two four"):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == small.encode(text).ids
+
+
 def test_token_files_round_trip(spark, odd, tokenizer, scratch):
     path = tokenizer("word_bpe_49k.json")
     write_token_files(odd, f"{scratch}/files", path, end_id=2, block_tokens=1000)
